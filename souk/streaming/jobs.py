@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, RATIO, clean_text, parse_stamp_text
 from souk.session import warehouse_root
-from souk.sources.raw import RAW_SCHEMAS
+from souk.sources.raw import RAW_SCHEMAS, is_directory, raw_path
 
 
 def _run_to_table(agg: DataFrame, result_path: str, checkpoint: str) -> DataFrame:
@@ -37,11 +37,19 @@ def _run_to_table(agg: DataFrame, result_path: str, checkpoint: str) -> DataFram
 
 
 def _stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
-    # the source watches the folder; the name filter keeps only this table's files
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    """A file stream of one raw table.
+
+    ``<base>/<table>.parquet`` may be a folder that new Parquet files arrive in,
+    or a single file; for a single file the source watches ``base`` and keeps
+    only that file name.
+    """
+    path = raw_path(base, table)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base.rstrip("/"))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base.rstrip("/"))
 
 
 def lateness_counts(orders: DataFrame) -> DataFrame:
