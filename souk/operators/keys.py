@@ -1,54 +1,54 @@
-"""Dense surrogate keys assigned in parallel.
-
-A surrogate key numbers the rows 1..n in the order of their business key (ties
-broken by every other column), so a rerun on the same input gives every row
-the same key. No single task sees all rows:
-
-1. range-partition on the order columns and sort within partitions;
-2. cut the lineage with a reliable ``checkpoint`` so that the partition
-   boundaries, which Spark samples, are fixed once;
-3. count rows per partition (one small row per partition);
-4. turn the counts into starting offsets with a window over those few rows;
-5. broadcast the offsets (their size is the partition count) and add each row's
-   position within its partition.
+"""Dense surrogate keys assigned in parallel, with no single task seeing all rows.
+
+A surrogate key numbers rows 1..n. Rows are first spread over a fixed number
+of buckets by a hash of their business key (the first 32 bits of its MD5, so
+the assignment can be reproduced anywhere), then numbered within each bucket in
+business-key order (ties broken by every other column). Each bucket's starting
+offset is the running total of the bucket sizes before it; that table has one
+row per bucket, a size fixed in advance, so it is broadcast. The key of a row
+is its bucket's offset plus its position in the bucket.
+
+The result depends only on the rows, never on how they are partitioned or on
+sampling, so a rerun on the same input gives every row the same key, and the
+plan stays lazy: Catalyst removes it when no one reads the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.session import ensure_checkpoint_dir
+# number of hash buckets; each bucket is numbered by one window task
+KEY_BUCKETS = 4096
 
-_PID, _POS, _BASE = "__sk_pid", "__sk_pos", "__sk_base"
+_B, _RN, _N, _BASE = "__sk_bucket", "__sk_rn", "__sk_n", "__sk_base"
 
 
-def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """``df`` with a leading BIGINT column ``key`` numbering rows 1..n by ``order_by``.
+def key_bucket(columns: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
+    """Bucket of a business key: first 8 hex digits of MD5 over the key text, modulo ``buckets``."""
+    text = F.concat_ws("\u0001", *[F.col(f"`{c}`").cast("string") for c in columns])
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % F.lit(buckets)
 
-    Columns not named in ``order_by`` are appended to the sort as tie-breakers,
-    which makes the numbering deterministic even for repeated business keys.
+
+def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], group_first: Sequence[str] = (),
+                       buckets: int = KEY_BUCKETS) -> DataFrame:
+    """``df`` with a leading BIGINT column ``key`` numbering its rows 1..n.
+
+    ``group_first`` columns split the numbering into consecutive ranges (all
+    rows of the first value get the lowest keys); inside a group, rows are
+    ordered by bucket of ``order_by`` and then by ``order_by`` itself.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    order = list(order_by) + [c for c in df.columns if c not in order_by]
-    sort_cols = [F.col(f"`{c}`").asc_nulls_first() for c in order]
-    fixed = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
-    tagged = fixed.select(
-        F.spark_partition_id().alias(_PID),
-        F.monotonically_increasing_id().alias(_POS),
-        *[F.col(f"`{c}`") for c in df.columns],
-    )
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        _PID,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias(_BASE),
+    rest = [c for c in df.columns if c not in order_by and c not in group_first]
+    order = [F.col(f"`{c}`").asc_nulls_first() for c in list(order_by) + rest]
+    part = list(group_first) + [_B]
+    numbered = df.withColumn(_B, key_bucket(order_by, buckets)).withColumn(
+        _RN, F.row_number().over(Window.partitionBy(*part).orderBy(*order))
     )
-    # monotonically_increasing_id() = partition index << 33 | row position in the partition
-    position = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), on=_PID).select(
-        (F.col(_BASE) + position + 1).cast("bigint").alias(key), *[F.col(f"`{c}`") for c in df.columns]
+    sizes = numbered.groupBy(*part).agg(F.max(_RN).alias(_N))
+    before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*part, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_BASE))
+    return numbered.join(F.broadcast(offsets), part).select(
+        (F.col(_BASE) + F.col(_RN)).cast("bigint").alias(key), *[F.col(f"`{c}`") for c in df.columns]
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.columns import avg_2, count_if, money_sum
 from souk.plans.lake import Lake, layer
-from souk.plans.star import dim_product, item_rows, product_rows
+from souk.plans.star import item_rows, key_lookup, product_keys, product_rows
 from souk.plans.views import payment_condition_rows, review_condition_rows, vw_category_performance
 
 
@@ -32,7 +32,7 @@ def perf_item_by_product(lake: Lake) -> DataFrame:
         F.sum(F.col("price")).alias("__price_sum"),
         F.count("price").alias("__price_n"),
     )
-    keyed = per_id.join(dim_product(lake).select("product_id", "product_key"), "product_id", "left")
+    keyed = per_id.join(key_lookup(product_keys(lake), "product_id", "product_key"), "product_id", "left")
     # products that are unknown to the dimension all fall into one NULL-key group
     known = keyed.where(F.col("product_key").isNotNull()).select(
         "product_key", "product_id", "item_count", "total_price", "total_freight", "total_item_gross_value",

@@ -88,7 +88,8 @@ def category_rows(lake: Lake) -> DataFrame:
 @layer
 def dim_category(lake: Lake) -> DataFrame:
     """Category dimension; translated categories take keys 1..t, the rest t+1..n."""
-    return with_surrogate_key(category_rows(lake), "category_key", ["untranslated", "product_category_name"]).select(
+    keyed = with_surrogate_key(category_rows(lake), "category_key", ["product_category_name"], group_first=["untranslated"])
+    return keyed.select(
         "category_key", "product_category_name", "product_category_name_english"
     )
 
@@ -108,14 +109,30 @@ def product_rows(lake: Lake) -> DataFrame:
     )
 
 
+@layer
+def product_keys(lake: Lake) -> DataFrame:
+    """Staged products with a non-null id and their surrogate key.
+
+    The key depends on the product's own row only, so assigning it needs no
+    category lookup; the category is joined afterwards.
+    """
+    p = stg_products(lake).where(F.col("product_id").isNotNull())
+    return with_surrogate_key(p, "product_key", ["product_id"])
+
+
 @layer
 def dim_product(lake: Lake) -> DataFrame:
     """Product dimension with category key and English name, and a surrogate key."""
-    return with_surrogate_key(product_rows(lake), "product_key", ["product_id"]).select(
+    return product_keys(lake).join(dim_category(lake), "product_category_name", "left").select(
         "product_key", "product_id", "category_key", "product_category_name", "product_category_name_english", *PRODUCT_ATTRS
     )
 
 
+def key_lookup(dim: DataFrame, business: str, key: str) -> DataFrame:
+    """One surrogate key per business id (the lowest), so a reference never matches two rows."""
+    return dim.groupBy(business).agg(F.min(key).alias(key))
+
+
 @layer
 def dim_geolocation(lake: Lake) -> DataFrame:
     """One row per zip prefix: maximum city and state, average coordinates (DECIMAL(12,8))."""
@@ -200,7 +217,7 @@ def fact_order_item(lake: Lake) -> DataFrame:
     """Order item fact with product and seller keys (NULL when unknown) and a surrogate key."""
     i = item_rows(lake)
     keyed = (
-        i.join(dim_product(lake).select("product_id", "product_key"), "product_id", "left")
+        i.join(key_lookup(product_keys(lake), "product_id", "product_key"), "product_id", "left")
         .join(dim_seller(lake).select("seller_id", "seller_key"), "seller_id", "left")
         .select("order_id", "order_item_id", "product_key", "seller_key", "shipping_limit_date", "price",
                 "freight_value", "item_gross_value")

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from souk.operators.keys import with_surrogate_key
+from souk.operators.keys import key_bucket, with_surrogate_key
 from souk.operators.profile import duplicate_values, key_profile, labelled_counts, null_profile, orphan_count
 from souk.operators.ranking import top_k
 from souk.operators.storage import file_profile, write_clustered
 
 
-def test_surrogate_key_is_dense_and_in_key_order(spark):
+def test_surrogate_key_is_dense_and_follows_bucket_then_key(spark):
     rows = [(f"k{i:05d}", i % 7) for i in range(3000)] + [(None, 1)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(13)
-    keyed = with_surrogate_key(df, "sk", ["k"]).orderBy("sk").collect()
+    keyed = with_surrogate_key(df, "sk", ["k"]).withColumn("b", key_bucket(["k"])).orderBy("sk").collect()
     assert [r["sk"] for r in keyed] == list(range(1, 3002))
-    assert keyed[0]["k"] is None  # NULL business keys sort first
-    assert [r["k"] for r in keyed[1:]] == sorted(r[0] for r in rows if r[0] is not None)
+    order = [(r["b"], "" if r["k"] is None else r["k"]) for r in keyed]
+    assert order == sorted(order)
+
+
+def test_surrogate_key_groups_take_consecutive_ranges(spark):
+    rows = [(f"t{i}", 0) for i in range(50)] + [(f"u{i}", 1) for i in range(20)]
+    df = spark.createDataFrame(rows, "k string, g int")
+    keyed = with_surrogate_key(df, "sk", ["k"], group_first=["g"]).collect()
+    assert sorted(r["sk"] for r in keyed if r["g"] == 0) == list(range(1, 51))
+    assert sorted(r["sk"] for r in keyed if r["g"] == 1) == list(range(51, 71))
 
 
 def test_surrogate_key_is_stable_across_runs_and_partitionings(spark):
@@ -29,7 +37,9 @@ def test_surrogate_key_is_stable_across_runs_and_partitionings(spark):
 def test_surrogate_key_repeated_business_keys_get_distinct_keys(spark):
     df = spark.createDataFrame([("a", 2), ("a", 1), ("b", 1), ("a", 1)], "k string, v int")
     got = sorted((r["sk"], r["k"], r["v"]) for r in with_surrogate_key(df, "sk", ["k"]).collect())
-    assert got == [(1, "a", 1), (2, "a", 1), (3, "a", 2), (4, "b", 1)]
+    assert [g[0] for g in got] == [1, 2, 3, 4]
+    a_rows = [g for g in got if g[1] == "a"]
+    assert [g[2] for g in a_rows] == [1, 1, 2]  # within one business key, ties follow the other columns
 
 
 def test_labelled_counts_and_null_profile(spark):
