@@ -246,7 +246,7 @@ def eda_geolocation_profile(lake: Lake) -> DataFrame:
     )
 
 
-def _raw_category(lake: Lake) -> DataFrame:
+def raw_category(lake: Lake) -> DataFrame:
     """Raw product id with its report category: English name, else raw name, else a marker."""
     t = lake.raw("category_translation").select(F.col("column1"), F.col("column2"))
     p = lake.raw("products").select("product_id", "product_category_name")
@@ -268,7 +268,7 @@ def eda_q7_low_review_categories(lake: Lake) -> DataFrame:
     scores = r("order_reviews").groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_n")
     )
-    items = r("order_items").select("order_id", "product_id").join(_raw_category(lake), "product_id", "inner")
+    items = r("order_items").select("order_id", "product_id").join(raw_category(lake), "product_id", "inner")
     j = items.join(copies, "order_id", "inner").join(scores, "order_id", "left")
     g = j.groupBy("category").agg(
         F.count_distinct("order_id").alias("orders"),
