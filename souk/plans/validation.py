@@ -184,21 +184,36 @@ def val_domain(lake: Lake) -> DataFrame:
     ])
 
 
+def _reconcile(fact: DataFrame, view: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
+    """Row count and column totals of a fact against a report built from it, one row per check.
+
+    Each side is one global aggregate (partial per task, one merge), so the
+    check costs a scan of each side and never a join of their rows.
+    """
+    def totals(df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast(MONEY).alias("rows"), *[money_sum(c).alias(c) for _, c in checks])
+
+    names = [("row_count", "rows"), *checks]
+    fl = unpivot_row(totals(fact), names, "check_name", "fact_value", "DECIMAL(18,2)")
+    vl = unpivot_row(totals(view), names, "check_name", "view_value", "DECIMAL(18,2)")
+    return fl.join(vl, "check_name").select(
+        "check_name", "fact_value", "view_value", (F.col("fact_value") - F.col("view_value")).cast(MONEY).alias("difference")
+    )
+
+
 @layer
 def val_view_recon_items(lake: Lake) -> DataFrame:
     """Item fact against the item report: row counts and value totals must agree."""
     from souk.plans.views import vw_order_item_report
 
-    def totals(df):
-        return df.agg(
-            F.count(F.lit(1)).cast(MONEY).alias("rows"), money_sum("price").alias("price"),
-            money_sum("freight_value").alias("freight"), money_sum("item_gross_value").alias("gross"),
-        )
+    checks = [("price_total", "price"), ("freight_total", "freight_value"), ("gross_total", "item_gross_value")]
+    return _reconcile(fact_order_item(lake), vw_order_item_report(lake), checks)
 
-    f, v = totals(fact_order_item(lake)), totals(vw_order_item_report(lake))
-    names = [("row_count", "rows"), ("price_total", "price"), ("freight_total", "freight"), ("gross_total", "gross")]
-    fl = unpivot_row(f, names, "check_name", "fact_value", "DECIMAL(18,2)")
-    vl = unpivot_row(v, names, "check_name", "view_value", "DECIMAL(18,2)")
-    return fl.join(vl, "check_name").select(
-        "check_name", "fact_value", "view_value", (F.col("fact_value") - F.col("view_value")).cast(MONEY).alias("difference")
-    )
+
+@layer
+def val_view_recon_payments(lake: Lake) -> DataFrame:
+    """Payment fact against the payment report: row counts, value and installment totals must agree."""
+    from souk.plans.views import vw_payment_report
+
+    checks = [("payment_value_total", "payment_value"), ("installments_total", "payment_installments")]
+    return _reconcile(fact_payment(lake), vw_payment_report(lake), checks)
