@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import bands
@@ -15,7 +15,9 @@ from souk.plans.star import (
     customer_rows, item_rows, order_rows, payment_rows, product_rows, review_rows, seller_rows,
 )
 from souk.plans.views import (
-    customer_condition_rows, vw_executive_kpis, vw_monthly_sales, vw_payment_performance, vw_state_performance,
+    customer_condition_rows, vw_category_performance, vw_customer_performance, vw_delivery_performance,
+    vw_executive_kpis, vw_monthly_sales, vw_payment_performance, vw_product_performance, vw_review_performance,
+    vw_seller_performance, vw_state_performance,
 )
 
 
@@ -178,3 +180,123 @@ def biz_u_summary(lake: Lake) -> DataFrame:
         ("Reviews", "total_reviews"), ("Average Review Score", "average_review_score"),
     ]
     return unpivot_row(vw_executive_kpis(lake), items, "metric_name", "metric_value", "DECIMAL(18,2)")
+
+
+def _freight_pct() -> Column:
+    """Freight as a percentage of item value; NULL when the item value is 0."""
+    return pct(F.col("freight_value"), F.col("item_value"))
+
+
+@layer
+def biz_a_kpis(lake: Lake) -> DataFrame:
+    """The executive KPI snapshot: one row of order, item, payment and review totals."""
+    return vw_executive_kpis(lake)
+
+
+@layer
+def biz_c_monthly_trend(lake: Lake) -> DataFrame:
+    """Monthly sales trend: orders, customers, items, value, freight and value per order per month."""
+    return vw_monthly_sales(lake).select(
+        "month_start", "calendar_year", "calendar_month", "order_count", "customer_count", "item_count",
+        "item_value", "freight_value", "item_value_per_order",
+    )
+
+
+@layer
+def biz_e_top_categories(lake: Lake) -> DataFrame:
+    """The twenty categories with the highest item value."""
+    ranked = top_k(vw_category_performance(lake), 20, [F.col("item_value").desc(), F.col("category_key").asc()])
+    return ranked.select(
+        "category_key", "product_category_name", "product_category_name_english", "item_count", "order_count",
+        "product_count", "item_value", "freight_value", "average_item_price",
+    )
+
+
+@layer
+def biz_f_category_freight(lake: Lake) -> DataFrame:
+    """The twenty categories whose freight is the largest percentage of their item value."""
+    c = vw_category_performance(lake).where(F.col("item_value") > 0).withColumn("freight_to_item_value_pct", _freight_pct())
+    ranked = top_k(c, 20, [F.col("freight_to_item_value_pct").desc(), F.col("category_key").asc()])
+    return ranked.select(
+        "product_category_name", "product_category_name_english", "item_value", "freight_value",
+        "freight_to_item_value_pct",
+    )
+
+
+@layer
+def biz_h_delivery(lake: Lake) -> DataFrame:
+    """Delivery performance per purchase month with the late-delivery rate."""
+    return vw_delivery_performance(lake).select(
+        "calendar_year", "calendar_month", "delivered_order_count", "late_delivery_count", "on_time_delivery_count",
+        "average_delivery_days", "average_delivery_delay_days",
+        pct(F.col("late_delivery_count"), F.col("delivered_order_count")).alias("late_delivery_rate_pct"),
+    )
+
+
+@layer
+def biz_i_sellers(lake: Lake) -> DataFrame:
+    """The twenty-five sellers with the highest item value."""
+    ranked = top_k(vw_seller_performance(lake), 25, [F.col("total_item_value").desc(), F.col("seller_key").asc()])
+    return ranked.select(
+        "seller_id", "seller_city", "seller_state", "item_count", "order_count", "total_item_value",
+        "total_freight_value", "average_item_price", "seller_activity_band",
+    )
+
+
+@layer
+def biz_j_customer_bands(lake: Lake) -> DataFrame:
+    """Customer records per activity band with their order counts and values."""
+    return vw_customer_performance(lake).groupBy("customer_activity_band").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.sum("order_count").cast("bigint").alias("total_orders"),
+        F.sum("delivered_order_count").cast("bigint").alias("delivered_orders"),
+        F.sum("cancelled_order_count").cast("bigint").alias("cancelled_orders"),
+        F.sum("total_item_value").cast(MONEY).alias("total_item_value"),
+        F.sum("total_freight_value").cast(MONEY).alias("total_freight_value"),
+    )
+
+
+@layer
+def biz_m_review_share(lake: Lake) -> DataFrame:
+    """Review performance per score and band with each group's share of all reviews."""
+    r = vw_review_performance(lake).select(
+        "review_score", "review_band", "review_count", "reviews_with_message", "average_answer_delay_days"
+    )
+    return _share_of_total(r, "review_count", "review_share_pct")
+
+
+@layer
+def biz_n_top_products(lake: Lake) -> DataFrame:
+    """The fifty products with the highest item value, with their bands."""
+    ranked = top_k(vw_product_performance(lake), 50, [
+        F.col("item_value").desc(), F.col("product_id").asc(), F.col("product_key").asc(),
+    ])
+    return ranked.select(
+        "product_id", "product_category_name", "product_category_name_english", "item_count", "order_count",
+        "item_value", "freight_value", "average_item_price", "product_size_band", "product_weight_band",
+        "photo_band", "description_length_band",
+    )
+
+
+@layer
+def biz_o_high_freight(lake: Lake) -> DataFrame:
+    """The fifty products whose freight is the largest percentage of their item value."""
+    p = vw_product_performance(lake).where(F.col("item_value") > 0).withColumn("freight_to_item_value_pct", _freight_pct())
+    ranked = top_k(p, 50, [
+        F.col("freight_to_item_value_pct").desc(), F.col("product_id").asc(), F.col("product_key").asc(),
+    ])
+    return ranked.select(
+        "product_id", "product_category_name", "product_category_name_english", "item_value", "freight_value",
+        "freight_to_item_value_pct", "average_item_price",
+    )
+
+
+@layer
+def biz_q_late_by_state(lake: Lake) -> DataFrame:
+    """Delivered orders, late orders and late rate per customer state."""
+    orders = order_condition_rows(lake).where(F.col("is_delivered") == 1).select("customer_id", "is_delivery_late")
+    states = customer_rows(lake).where(F.col("customer_state").isNotNull()).select("customer_id", "customer_state")
+    g = orders.join(states, "customer_id", "inner").groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), count_if(F.col("is_delivery_late") == 1).alias("late_orders"),
+    )
+    return g.withColumn("late_delivery_rate_pct", pct(F.col("late_orders"), F.col("delivered_orders")))
