@@ -15,6 +15,7 @@ from souk.functions import bands
 from souk.functions.columns import (
     MONEY, RATIO, avg_2, count_if, day_diff, flag, has, money_sum, tri_flag,
 )
+from souk.operators.profile import key_profile, row_counts, union_all
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
     dim_customer, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
@@ -233,3 +234,60 @@ def cond_payment_band_dist(lake: Lake) -> DataFrame:
     return payment_condition_rows(lake).groupBy("payment_type", "payment_value_band").agg(
         F.count(F.lit(1)).alias("payment_count"), money_sum("payment_value").alias("payment_value")
     )
+
+
+@layer
+def cond_row_counts(lake: Lake) -> DataFrame:
+    """Rows of each of the seven condition tables."""
+    return row_counts([
+        ("cond_order", cond_order(lake)), ("cond_order_item", cond_order_item(lake)),
+        ("cond_customer", cond_customer(lake)), ("cond_seller", cond_seller(lake)),
+        ("cond_product", cond_product(lake)), ("cond_payment", cond_payment(lake)),
+        ("cond_review", cond_review(lake)),
+    ])
+
+
+@layer
+def cond_order_dist(lake: Lake) -> DataFrame:
+    """Orders per status and delivered, cancelled and late flags."""
+    return order_condition_rows(lake).groupBy("order_status", "is_delivered", "is_cancelled", "is_delivery_late").agg(
+        F.count(F.lit(1)).alias("order_count")
+    )
+
+
+@layer
+def cond_item_band_dist(lake: Lake) -> DataFrame:
+    """Items and item value per price band.
+
+    The item conditions are a projection of the item rows, so the band is
+    computed on the rows themselves instead of joining conditions back to the
+    fact on its key.
+    """
+    return item_rows(lake).select("price", *item_condition_columns()).groupBy("item_value_band").agg(
+        F.count(F.lit(1)).alias("item_count"), money_sum("price").alias("item_value")
+    )
+
+
+@layer
+def cond_review_band_dist(lake: Lake) -> DataFrame:
+    """Reviews per sentiment band."""
+    return cond_review(lake).groupBy("review_band").agg(F.count(F.lit(1)).alias("review_count"))
+
+
+@layer
+def cond_grain_checks(lake: Lake) -> DataFrame:
+    """Duplicate excess of each condition table over its grain; every value should be 0."""
+    def grain(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+        return key_profile(df, name, keys).select(
+            F.col("key_name").alias("check_name"), F.col("duplicate_excess_rows").alias("duplicate_excess")
+        )
+
+    return union_all([
+        grain("cond_order grain", cond_order(lake), ["order_id"]),
+        grain("cond_order_item grain", cond_order_item(lake), ["order_id", "order_item_id"]),
+        grain("cond_customer grain", cond_customer(lake), ["customer_id"]),
+        grain("cond_seller grain", cond_seller(lake), ["seller_id"]),
+        grain("cond_product grain", cond_product(lake), ["product_id"]),
+        grain("cond_payment grain", cond_payment(lake), ["order_id", "payment_key"]),
+        grain("cond_review grain", cond_review(lake), ["review_id", "order_id"]),
+    ])
