@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 from souk.plans import (
-    builds, business, conditions, eda, estimates, explore, perf, staging, staging_checks, star, validation, views,
+    builds, business, conditions, eda, estimates, explore, perf, staging, staging_checks, star, star_checks, validation, views,
 )
 from souk.sources import raw
 from souk.streaming import jobs as streams
@@ -18,7 +18,7 @@ RAW_NAMES = (
     "shop_orders", "order_items", "order_payments", "order_reviews", "shoppers", "products", "sellers",
     "geolocation", "category_translation",
 )
-MODULES = (staging, staging_checks, star, conditions, views, business, eda, explore, validation, perf, estimates, builds,
+MODULES = (staging, staging_checks, star, star_checks, conditions, views, business, eda, explore, validation, perf, estimates, builds,
            streams, raw)
 
 
