@@ -66,6 +66,23 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def column_inventory(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column of ``df``: position, name, Spark type, declared nullability and non-NULL rows.
+
+    The schema comes from the table's metadata and the counts from one
+    aggregate over the table, unpivoted with ``stack``; no join is needed.
+    """
+    fields = df.schema.fields
+    one = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"n{i}") for i, f in enumerate(fields)])
+    rows = ", ".join(
+        f"{i + 1}, {_sql_str(f.name)}, {_sql_str(f.dataType.simpleString())}, {str(f.nullable).lower()}, n{i}"
+        for i, f in enumerate(fields)
+    )
+    return one.selectExpr(
+        f"stack({len(fields)}, {rows}) as (column_id, column_name, data_type, is_nullable, non_null_rows)"
+    ).select(F.lit(table_name).alias("table_name"), "*")
+
+
 def key_profile(df: DataFrame, key_name: str, keys: Sequence[str]) -> DataFrame:
     """Rows, distinct fully non-null key values and their difference for one candidate key.
 

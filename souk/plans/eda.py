@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, RATIO, avg_6, count_if, money_sum, parse_stamp_text, to_money
 from souk.operators.profile import (
-    duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
+    column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
 )
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
@@ -27,6 +27,12 @@ def eda_row_counts(lake: Lake) -> DataFrame:
     return row_counts([(n, lake.raw(n)) for n in RAW_TABLES])
 
 
+@layer
+def eda_column_inventory(lake: Lake) -> DataFrame:
+    """Per raw column: table, position, name, type, nullability and non-NULL rows."""
+    return union_all(column_inventory(lake.raw(n), n) for n in RAW_TABLES)
+
+
 @layer
 def eda_null_profile(lake: Lake) -> DataFrame:
     """Per raw column: rows, NULL rows and NULL percentage (blank text is not NULL)."""

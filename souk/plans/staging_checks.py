@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.operators.profile import labelled_counts, orphan_count, union_all
+from souk.operators.profile import labelled_counts, orphan_count, row_counts, union_all
+from souk.operators.ranking import top_k
+from souk.plans import staging
 from souk.plans.lake import Lake, layer
 from souk.plans.staging import (
-    stg_customers, stg_order_items, stg_order_payments, stg_order_reviews, stg_orders, stg_products, stg_sellers,
+    STAGED_FROM, stg_category_translation, stg_customers, stg_order_items, stg_order_payments, stg_order_reviews, stg_orders, stg_products, stg_sellers,
 )
 
 
@@ -75,3 +77,25 @@ def stg_orphans(lake: Lake) -> DataFrame:
         orphan_count("payments_without_order", stg_order_payments(lake), orders, "order_id", "order_id"),
         orphan_count("reviews_without_order", stg_order_reviews(lake), orders, "order_id", "order_id"),
     ])
+
+
+@layer
+def stg_row_counts(lake: Lake) -> DataFrame:
+    """Rows of each staged table."""
+    return row_counts([(name, getattr(staging, name)(lake)) for name in STAGED_FROM])
+
+
+@layer
+def stg_translation_top(lake: Lake) -> DataFrame:
+    """The hundred most common (category, English name) pairs of staged products, untranslated included."""
+    t = stg_category_translation(lake).select(
+        F.col("product_category_name").alias("translated_name"), "product_category_name_english"
+    )
+    p = stg_products(lake).select("product_category_name")
+    g = p.join(t, p["product_category_name"] == t["translated_name"], "left").groupBy(
+        "product_category_name", "product_category_name_english"
+    ).agg(F.count(F.lit(1)).alias("product_count"))
+    return top_k(g, 100, [
+        F.col("product_count").desc(), F.col("product_category_name").asc_nulls_first(),
+        F.col("product_category_name_english").asc_nulls_first(),
+    ])

@@ -6,14 +6,15 @@ the business-key forms, so they run without key assignment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, money_sum
-from souk.operators.profile import key_profile, labelled_counts, orphan_count, union_all, unpivot_row
+from souk.operators.profile import key_profile, labelled_counts, orphan_count, row_counts, union_all, unpivot_row
+from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
-    customer_rows, dim_customer, dim_date, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
+    customer_rows, dim_category, dim_customer, dim_date, dim_geolocation, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
     fact_review, item_rows, order_rows, payment_rows, product_rows, review_rows, seller_rows,
 )
 from souk.plans import conditions as cond
@@ -217,3 +218,63 @@ def val_view_recon_payments(lake: Lake) -> DataFrame:
 
     checks = [("payment_value_total", "payment_value"), ("installments_total", "payment_installments")]
     return _reconcile(fact_payment(lake), vw_payment_report(lake), checks)
+
+
+@layer
+def val_view_recon_reviews(lake: Lake) -> DataFrame:
+    """Review fact against the review report: row counts must agree."""
+    from souk.plans.views import vw_review_report
+
+    return _reconcile(fact_review(lake), vw_review_report(lake), [])
+
+
+@layer
+def val_row_counts(lake: Lake) -> DataFrame:
+    """Rows of the ten star tables and seven condition tables."""
+    return row_counts([
+        ("fact_order", fact_order(lake)), ("fact_order_item", fact_order_item(lake)),
+        ("fact_payment", fact_payment(lake)), ("fact_review", fact_review(lake)),
+        ("dim_customer", dim_customer(lake)), ("dim_product", dim_product(lake)), ("dim_seller", dim_seller(lake)),
+        ("dim_geolocation", dim_geolocation(lake)), ("dim_date", dim_date(lake)), ("dim_category", dim_category(lake)),
+        ("cond_order", cond.cond_order(lake)), ("cond_order_item", cond.cond_order_item(lake)),
+        ("cond_customer", cond.cond_customer(lake)), ("cond_seller", cond.cond_seller(lake)),
+        ("cond_product", cond.cond_product(lake)), ("cond_payment", cond.cond_payment(lake)),
+        ("cond_review", cond.cond_review(lake)),
+    ], label="object_name")
+
+
+@layer
+def val_flag_domain(lake: Lake) -> DataFrame:
+    """Condition flags holding a value other than 0 or 1 (NULL is not counted); every value should be 0."""
+    def bad(c: str) -> Column:
+        return ~F.col(c).isin(0, 1)
+
+    orders = labelled_counts(cond.cond_order(lake), [
+        ("cond_order.is_delivered", bad("is_delivered")), ("cond_order.is_cancelled", bad("is_cancelled")),
+        ("cond_order.is_delivery_late", bad("is_delivery_late")),
+    ], label="column_name", value="invalid_rows")
+    pays = labelled_counts(cond.cond_payment(lake), [
+        ("cond_payment.is_high_installment", bad("is_high_installment")),
+    ], label="column_name", value="invalid_rows")
+    revs = labelled_counts(cond.cond_review(lake), [
+        ("cond_review.has_comment_message", bad("has_comment_message")),
+    ], label="column_name", value="invalid_rows")
+    return union_all([orders, pays, revs])
+
+
+@layer
+def val_category_dim(lake: Lake) -> DataFrame:
+    """Category dimension rows and distinct source and English names."""
+    return dim_category(lake).agg(
+        F.count(F.lit(1)).alias("category_rows"),
+        F.count_distinct("product_category_name").alias("distinct_portuguese_names"),
+        F.count_distinct("product_category_name_english").alias("distinct_english_names"),
+    )
+
+
+@layer
+def val_category_sample(lake: Lake) -> DataFrame:
+    """The first twenty categories by key."""
+    return top_k(dim_category(lake), 20, [F.col("category_key").asc()]).select(
+        "category_key", "product_category_name", "product_category_name_english"
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, RATIO, avg_2, avg_6, count_if, money_sum, money_sum_nullable
+from souk.operators.ranking import top_k
 from souk.plans.conditions import (
     _customer_conditions, _seller_conditions, customer_activity, item_condition_columns,
     order_condition_columns, order_condition_rows, payment_condition_columns,
@@ -296,3 +297,23 @@ def vw_product_performance(lake: Lake) -> DataFrame:
         F.coalesce("freight_value", zm).alias("freight_value"),
         "average_item_price",
     )
+
+
+@layer
+def vw_sample_monthly_sales(lake: Lake) -> DataFrame:
+    """The first twenty months of the monthly sales view."""
+    return top_k(vw_monthly_sales(lake), 20, [F.col("month_start").asc()])
+
+
+@layer
+def vw_sample_category_performance(lake: Lake) -> DataFrame:
+    """The twenty categories of the category view with the highest item value."""
+    return top_k(vw_category_performance(lake), 20, [F.col("item_value").desc(), F.col("category_key").asc()])
+
+
+@layer
+def vw_sample_state_performance(lake: Lake) -> DataFrame:
+    """The twenty states of the state view with the highest item value."""
+    return top_k(vw_state_performance(lake), 20, [
+        F.col("item_value").desc_nulls_last(), F.col("customer_state").asc_nulls_first(),
+    ])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from souk.operators.keys import key_bucket, with_surrogate_key
-from souk.operators.profile import duplicate_values, key_profile, labelled_counts, null_profile, orphan_count
+from souk.operators.profile import column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count
 from souk.operators.ranking import top_k
 from souk.operators.storage import file_profile, write_clustered
 
@@ -89,3 +89,17 @@ def test_file_profile(spark, scratch):
     spark.range(100).write.parquet(f"{scratch}/t")
     r = file_profile(spark.read.parquet(f"{scratch}/t"), "t").first()
     assert r["row_count"] == 100 and r["file_count"] >= 1
+
+
+def test_column_inventory_lists_schema_and_non_null_rows(spark):
+    df = spark.createDataFrame([(1, "a", None), (None, "b", 2.5), (3, None, None)], "k int, s string, x double")
+    got = sorted(tuple(r) for r in column_inventory(df, "t").collect())
+    assert got == [
+        ("t", 1, "k", "int", True, 2), ("t", 2, "s", "string", True, 2), ("t", 3, "x", "double", True, 1),
+    ]
+
+
+def test_column_inventory_handles_awkward_column_names(spark):
+    df = spark.createDataFrame([(1, 2)], "`it's` int, `a b` int")
+    got = sorted((r["column_name"], r["non_null_rows"]) for r in column_inventory(df, "odd").collect())
+    assert got == [("a b", 1), ("it's", 1)]
