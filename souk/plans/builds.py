@@ -8,6 +8,7 @@ recomputes from the last written layer, not from the raw files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -181,6 +182,44 @@ def rebuild(lake: Lake, root: str) -> DataFrame:
 # ------------------------------------------------------------ entry points (spark, folder)
 
 
+def required_objects(spark, root: str) -> DataFrame:
+    """Each star and condition table written under ``root`` and each reporting view published in the session:
+    PRESENT with its row count, or MISSING with a NULL count."""
+    parts = []
+
+    def missing(name: str, kind: str) -> DataFrame:
+        return spark.range(1).select(
+            F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"),
+            F.lit("MISSING").alias("validation_status"), F.lit(None).cast("bigint").alias("row_count"),
+        )
+
+    def present(name: str, kind: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"),
+            F.lit("PRESENT").alias("validation_status"), "row_count",
+        )
+
+    for layer_name, names in (("star", STAR_TABLES), ("conditions", CONDITION_TABLES)):
+        for name in names:
+            try:
+                df = spark.read.parquet(_path(root, layer_name, name))
+            except AnalysisException:
+                parts.append(missing(name, "table"))
+            else:
+                parts.append(present(name, "table", df))
+    for name in views.VIEW_NAMES:
+        if spark.catalog.tableExists(name):
+            parts.append(present(name, "view", spark.table(name)))
+        else:
+            parts.append(missing(name, "view"))
+    return union_all(parts)
+
+
+def val_required_objects(spark, base: str) -> DataFrame:
+    """Whether the warehouse built from ``base`` holds every required table and view, with row counts."""
+    return required_objects(spark, warehouse_root(spark, base))
+
+
 def raw_landing(spark, base: str) -> DataFrame:
     """Land the nine raw tables unchanged under the warehouse root and count their rows."""
     return land_raw(Lake(spark, base), warehouse_root(spark, base))

@@ -33,7 +33,13 @@ def test_rebuild_is_restartable_and_idempotent(spark, data_dir, scratch):
     src = f"{scratch}/in"
     _copy_raw(spark, f"{data_dir}/odd", src)
     root = f"{scratch}/wh"
+    before = builds.required_objects(spark, root).where("object_type = 'table'").collect()
+    assert len(before) == 17 and {r["validation_status"] for r in before} == {"MISSING"}
     first = _report(builds.rebuild(Lake(spark, src), root), "layer_name")
+    after = builds.required_objects(spark, root).collect()
+    assert len(after) == 31 and {r["validation_status"] for r in after} == {"PRESENT"}
+    tables = sum(r["row_count"] for r in after if r["object_type"] == "table")
+    assert tables == first["star"][1] + first["conditions"][1]
     assert {k: v[0] for k, v in first.items()} == {"raw": 9, "staging": 9, "star": 10, "conditions": 7, "views": 14}
     assert first["raw"][1] == first["staging"][1]  # staging keeps every raw row
     assert first["star"][1] < first["raw"][1]  # repeats collapse in the facts
