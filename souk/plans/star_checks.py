@@ -80,6 +80,53 @@ def star_safe_revenue(lake: Lake) -> DataFrame:
     return items.crossJoin(pays)
 
 
+# Declared column limits of the star tables: maximum text length in characters
+# (None for a non-text column) and whether the column is declared NOT NULL.
+DECLARED_COLUMNS = {
+    "dim_customer": [("customer_id", 100, True), ("customer_unique_id", 100, False), ("customer_city", 150, False),
+                     ("customer_state", 10, False)],
+    "dim_category": [("product_category_name", 150, True), ("product_category_name_english", 150, False)],
+    "dim_product": [("product_id", 100, True), ("product_category_name", 150, False),
+                    ("product_category_name_english", 150, False)],
+    "dim_seller": [("seller_id", 100, True), ("seller_city", 150, False), ("seller_state", 10, False)],
+    "dim_geolocation": [("geolocation_zip_code_prefix", None, True), ("geolocation_city", 150, False),
+                        ("geolocation_state", 10, False)],
+    "dim_date": [("date_key", None, True), ("full_date", None, True), ("calendar_year", None, True),
+                 ("calendar_quarter", None, True), ("calendar_month", None, True), ("month_name", 20, True),
+                 ("week_of_year", None, True), ("day_of_month", None, True), ("day_of_week_number", None, True),
+                 ("day_name", 20, True), ("is_weekend", None, True)],
+    "fact_order": [("order_id", 100, True), ("order_status", 50, False)],
+    "fact_order_item": [("order_id", 100, True), ("order_item_id", None, True)],
+    "fact_payment": [("order_id", 100, True), ("payment_sequential", None, True), ("payment_type", 50, False)],
+    "fact_review": [("review_id", 100, True), ("order_id", 100, True), ("review_comment_title", 1000, False),
+                    ("review_comment_message", 4000, False)],
+}
+
+
+@layer
+def chk_varchar_limits(lake: Lake) -> DataFrame:
+    """Rows that break a declared column limit: text longer than its maximum, or NULL in a NOT NULL column.
+
+    One aggregate per table counts every limit of that table in a single scan.
+    """
+    builders = {
+        "dim_customer": dim_customer, "dim_category": dim_category, "dim_product": dim_product,
+        "dim_seller": dim_seller, "dim_geolocation": dim_geolocation, "dim_date": dim_date,
+        "fact_order": fact_order, "fact_order_item": fact_order_item, "fact_payment": fact_payment,
+        "fact_review": fact_review,
+    }
+    parts = []
+    for table, columns in DECLARED_COLUMNS.items():
+        checks = []
+        for column, max_length, not_null in columns:
+            if max_length is not None:
+                checks.append((f"{table}.{column} longer than {max_length}", F.char_length(column) > max_length))
+            if not_null:
+                checks.append((f"{table}.{column} NULL", F.col(column).isNull()))
+        parts.append(labelled_counts(builders[table](lake), checks))
+    return union_all(parts)
+
+
 def _matching(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``keys``: a semi-join against a broadcast of at most twenty keys."""
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
