@@ -22,6 +22,28 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+def beside(*one_row: DataFrame) -> DataFrame:
+    """Global aggregates placed side by side as one row.
+
+    Every input must be a global aggregate (``df.agg(...)`` without grouping),
+    which always yields exactly one row, so the product of the inputs is one
+    row too; each is broadcast, a single row per task.
+    """
+    out = one_row[0]
+    for f in one_row[1:]:
+        out = out.crossJoin(F.broadcast(f))
+    return out
+
+
+def with_total(df: DataFrame, value: str, total: str) -> DataFrame:
+    """``df`` with the sum of ``value`` over all its rows attached to every row as ``total``.
+
+    The sum is a global aggregate (partial per task, one merge) broadcast as a
+    single row, so no window gathers the rows into one partition.
+    """
+    return df.crossJoin(F.broadcast(df.agg(F.sum(value).alias(total))))
+
+
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

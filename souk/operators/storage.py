@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souk.operators.profile import beside
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table read back."""
@@ -44,7 +46,7 @@ def file_profile(df: DataFrame, table_name: str) -> DataFrame:
     files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
     sizes = files.agg(F.count(F.lit(1)).alias("file_count"), F.sum("s").alias("bytes"))
     rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return rows.crossJoin(sizes).select(
+    return beside(rows, sizes).select(
         F.lit(table_name).alias("table_name"), "row_count", "file_count",
         (F.coalesce(F.col("bytes"), F.lit(0)) / F.lit(1024 * 1024)).cast(T.DecimalType(18, 2)).alias("total_size_mb"),
     )

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.operators.profile import row_counts, union_all
+from souk.operators.profile import beside, row_counts, union_all
 from souk.operators.storage import (
     file_profile, input_fingerprint, read_marker, write_clustered, write_marker, write_table,
 )
@@ -77,7 +77,7 @@ def build_staging(lake: Lake, root: str) -> DataFrame:
         nulled = sum((F.col(f"r{i}") for i in range(len(raw.columns))), F.lit(0)) - sum(
             (F.col(f"s{i}") for i in range(len(staged.columns))), F.lit(0)
         )
-        reports.append(before.crossJoin(after).select(
+        reports.append(beside(before, after).select(
             F.lit(stg_name).alias("table_name"), "raw_rows", "staged_rows", nulled.cast("bigint").alias("nulled_values")
         ))
     return union_all(reports)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import bands
 from souk.functions.columns import MONEY, PCT, RATIO, avg_2, count_if, money_sum, pct
-from souk.operators.profile import labelled_counts, union_all, unpivot_row
+from souk.operators.profile import labelled_counts, union_all, unpivot_row, with_total
 from souk.operators.ranking import top_k
 from souk.plans.conditions import order_condition_rows
 from souk.plans.lake import Lake, layer
@@ -27,8 +27,7 @@ def _share_of_total(df: DataFrame, value: str, out: str) -> DataFrame:
     The total is a one-row aggregate broadcast to every row, so no window has to
     gather all rows into one partition.
     """
-    total = df.agg(F.sum(value).alias("__total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(out, pct(F.col(value), F.col("__total"))).drop("__total")
+    return with_total(df, value, "__total").withColumn(out, pct(F.col(value), F.col("__total"))).drop("__total")
 
 
 @layer

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, RATIO, avg_6, count_if, money_sum, parse_stamp_text, to_money
 from souk.operators.profile import (
-    column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
+    beside, column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
 )
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
@@ -245,7 +245,7 @@ def eda_geolocation_profile(lake: Lake) -> DataFrame:
         F.count_distinct("geolocation_state").alias("states"),
     )
     distinct_rows = g.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return stats.crossJoin(distinct_rows).select(
+    return beside(stats, distinct_rows).select(
         "total_rows", "distinct_zip_prefixes",
         (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_excess_rows"),
         "null_rows", "min_lat", "max_lat", "min_lng", "max_lng", "states",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.columns import MONEY, PCT, avg_6, count_if, day_diff, pct, to_money
-from souk.operators.profile import key_profile, labelled_counts, union_all
+from souk.operators.profile import beside, key_profile, labelled_counts, union_all, with_total
 from souk.operators.ranking import top_k
 from souk.plans.eda import raw_category, raw_item_totals
 from souk.plans.lake import Lake, layer
@@ -31,8 +31,7 @@ def cents_sum(c: str | Column) -> Column:
 
 def share(df: DataFrame, value: str, out: str, scale: T.DecimalType = PCT) -> DataFrame:
     """Each row's percentage of the column total; the total is a one-row broadcast aggregate."""
-    total = df.agg(F.sum(value).alias("__total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(out, pct(F.col(value), F.col("__total")).cast(scale)).drop(
+    return with_total(df, value, "__total").withColumn(out, pct(F.col(value), F.col("__total")).cast(scale)).drop(
         "__total"
     )
 
@@ -253,7 +252,7 @@ def eda_translation_duplicates(lake: Lake) -> DataFrame:
     t = lake.raw("category_translation")
     src = key_profile(t, "source", ["column1"]).select(F.col("duplicate_excess_rows").alias("duplicate_source_names"))
     eng = key_profile(t, "english", ["column2"]).select(F.col("duplicate_excess_rows").alias("duplicate_english_names"))
-    return src.crossJoin(eng)
+    return beside(src, eng)
 
 
 # ---------------------------------------------------------------- orders, payments, customers

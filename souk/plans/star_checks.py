@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import money_sum
-from souk.operators.profile import labelled_counts, row_counts, union_all
+from souk.operators.profile import beside, labelled_counts, row_counts, union_all
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
@@ -77,7 +77,7 @@ def star_safe_revenue(lake: Lake) -> DataFrame:
         money_sum("item_gross_value").alias("item_gross_total"),
     )
     pays = fact_payment(lake).agg(money_sum("payment_value").alias("payment_total"))
-    return items.crossJoin(pays)
+    return beside(items, pays)
 
 
 # Declared column limits of the star tables: maximum text length in characters

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, money_sum
-from souk.operators.profile import key_profile, labelled_counts, orphan_count, row_counts, union_all, unpivot_row
+from souk.operators.profile import beside, key_profile, labelled_counts, orphan_count, row_counts, union_all, unpivot_row
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
@@ -80,9 +80,7 @@ def val_condition_coverage(lake: Lake) -> DataFrame:
         ("fact_review -> cond_review", fact_review(lake), cond.cond_review(lake)),
     ]
     return union_all(
-        base.agg(F.count(F.lit(1)).alias("base_rows")).crossJoin(
-            c.agg(F.count(F.lit(1)).alias("condition_rows"))
-        ).select(
+        beside(base.agg(F.count(F.lit(1)).alias("base_rows")), c.agg(F.count(F.lit(1)).alias("condition_rows"))).select(
             F.lit(name).alias("relationship_name"), "base_rows", "condition_rows",
             (F.col("base_rows") - F.col("condition_rows")).alias("row_difference"),
         )
@@ -98,7 +96,7 @@ def val_totals(lake: Lake) -> DataFrame:
     )
     pays = payment_rows(lake).agg(money_sum("payment_value").alias("p"))
     return unpivot_row(
-        items.crossJoin(pays), [("item_gross_value", "g"), ("freight_value", "f"), ("payment_value", "p")],
+        beside(items, pays), [("item_gross_value", "g"), ("freight_value", "f"), ("payment_value", "p")],
         "check_name", "total_value", "DECIMAL(18,2)",
     )
 
@@ -128,7 +126,7 @@ def val_summary(lake: Lake) -> DataFrame:
     nulls = orders.select("order_id", "customer_id").join(known, "customer_id", "left").agg(
         F.count(F.when(F.col("order_id").isNull() | F.col("k").isNull(), 1)).alias("critical_nulls")
     )
-    one = orphan_total.crossJoin(dupes).crossJoin(domain).crossJoin(nulls)
+    one = beside(orphan_total, dupes, domain, nulls)
     ok = (
         (F.col("orphan_rows") == 0) & (F.col("duplicate_order_ids") == 0)
         & (F.col("domain_issues") == 0) & (F.col("critical_nulls") == 0)

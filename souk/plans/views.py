@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, RATIO, avg_2, avg_6, count_if, money_sum, money_sum_nullable
+from souk.operators.profile import beside
 from souk.operators.ranking import top_k
 from souk.plans.conditions import (
     _customer_conditions, _seller_conditions, customer_activity, item_condition_columns,
@@ -138,7 +139,7 @@ def vw_executive_kpis(lake: Lake) -> DataFrame:
     reviews = review_rows(lake).agg(
         F.count(F.lit(1)).alias("total_reviews"), avg_6("review_score").alias("average_review_score")
     )
-    return orders.crossJoin(items).crossJoin(pays).crossJoin(reviews).select(
+    return beside(orders, items, pays, reviews).select(
         "total_orders", "unique_customers", "delivered_orders", "cancelled_orders", "late_deliveries",
         "total_order_items", "total_item_value", "total_freight_value", "total_payment_value",
         "total_reviews", "average_review_score",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from souk.operators.keys import key_bucket, with_surrogate_key
-from souk.operators.profile import column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count
+from souk.operators.profile import beside, column_inventory, duplicate_values, with_total, key_profile, labelled_counts, null_profile, orphan_count
 from souk.operators.ranking import top_k
 from souk.operators.storage import file_profile, write_clustered
 
@@ -103,3 +103,17 @@ def test_column_inventory_handles_awkward_column_names(spark):
     df = spark.createDataFrame([(1, 2)], "`it's` int, `a b` int")
     got = sorted((r["column_name"], r["non_null_rows"]) for r in column_inventory(df, "odd").collect())
     assert got == [("a b", 1), ("it's", 1)]
+
+
+def test_beside_places_global_aggregates_in_one_row(spark):
+    a = spark.createDataFrame([(1,), (2,), (None,)], "v int").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
+    b = spark.createDataFrame([], "w int").agg(F.count(F.lit(1)).alias("empty_rows"))
+    c = spark.createDataFrame([("x",)], "t string").agg(F.max("t").alias("m"))
+    assert [tuple(r) for r in beside(a, b, c).collect()] == [(3, 3, 0, "x")]
+
+
+def test_with_total_attaches_the_column_sum_to_every_row(spark):
+    df = spark.createDataFrame([("a", 2), ("b", 3), ("c", None)], "k string, v int").repartition(3)
+    got = sorted(tuple(r) for r in with_total(df, "v", "t").collect())
+    assert got == [("a", 2, 5), ("b", 3, 5), ("c", None, 5)]
+    assert with_total(df.where("v > 100"), "v", "t").count() == 0
