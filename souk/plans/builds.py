@@ -179,6 +179,30 @@ def rebuild(lake: Lake, root: str) -> DataFrame:
     return union_all(reports)
 
 
+def warehouse_lake(spark, base: str, root: str | None = None) -> Lake:
+    """A Lake over ``base`` that serves the layers a rebuild already wrote from their files.
+
+    A layer is used only when its completion marker carries the fingerprint of
+    the current raw files, so changed inputs never meet stale tables; from the
+    first layer without a valid marker on, everything is planned from the
+    tables below it as usual. Reports over this Lake read the written staging,
+    star and condition tables, surrogate keys included, instead of deriving
+    them again, and their lineage starts at those files.
+    """
+    source = Lake(spark, base)
+    root = root or warehouse_root(spark, base)
+    fingerprint = "|".join(input_fingerprint(source.raw(n)) for n in RAW_TABLES)
+    if read_marker(spark, _path(root, "_done", "raw")) != fingerprint:
+        return source
+    lake = Lake(spark, _path(root, "raw", ""))
+    for layer_name, names in (("staging", list(STAGED_FROM)), ("star", STAR_TABLES), ("conditions", CONDITION_TABLES)):
+        if read_marker(spark, _path(root, "_done", layer_name)) != fingerprint:
+            break
+        for name in names:
+            lake.pin(name, spark.read.parquet(_path(root, layer_name, name)))
+    return lake
+
+
 # ------------------------------------------------------------ entry points (spark, folder)
 
 

@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from souk.plans import builds
+from souk.plans import builds, star, views
 from souk.plans.lake import Lake
 from souk.sources.raw import RawSchemaMismatch, RawTableMissing, raw_preflight, read_raw
 
@@ -44,6 +44,12 @@ def test_rebuild_is_restartable_and_idempotent(spark, data_dir, scratch):
     assert first["raw"][1] == first["staging"][1]  # staging keeps every raw row
     assert first["star"][1] < first["raw"][1]  # repeats collapse in the facts
 
+    # reports over the warehouse Lake read the written star and agree with reports planned from raw
+    served = builds.warehouse_lake(spark, src, root)
+    files = [f.removeprefix("file:").lstrip("/") for f in star.fact_order(served).inputFiles()]
+    assert files and all(f.startswith(f"{root.lstrip('/')}/star/fact_order") for f in files), files[:3]
+    assert views.vw_executive_kpis(served).collect() == views.vw_executive_kpis(Lake(spark, src)).collect()
+
     # a second run reuses the finished layers and reports the same
     assert _report(builds.rebuild(Lake(spark, src), root), "layer_name") == first
 
