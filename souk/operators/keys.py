@@ -20,8 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# number of hash buckets; each bucket is numbered by one window task
+# default number of hash buckets; each bucket is numbered by one window task.
+# The session setting ``souk.key.buckets`` overrides it: a larger input wants
+# more buckets so that one window task holds a bounded number of rows. Keys
+# stay dense and reproducible for any bucket count, but a different count
+# numbers the rows differently.
 KEY_BUCKETS = 4096
+BUCKETS_SETTING = "souk.key.buckets"
 
 _B, _RN, _N, _BASE = "__sk_bucket", "__sk_rn", "__sk_n", "__sk_base"
 
@@ -33,13 +38,17 @@ def key_bucket(columns: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
 
 
 def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], group_first: Sequence[str] = (),
-                       buckets: int = KEY_BUCKETS) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """``df`` with a leading BIGINT column ``key`` numbering its rows 1..n.
 
     ``group_first`` columns split the numbering into consecutive ranges (all
     rows of the first value get the lowest keys); inside a group, rows are
-    ordered by bucket of ``order_by`` and then by ``order_by`` itself.
+    ordered by bucket of ``order_by`` and then by ``order_by`` itself. The
+    bucket count is ``buckets``, else the session's ``souk.key.buckets``,
+    else :data:`KEY_BUCKETS`.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get(BUCKETS_SETTING, str(KEY_BUCKETS)))
     rest = [c for c in df.columns if c not in order_by and c not in group_first]
     order = [F.col(f"`{c}`").asc_nulls_first() for c in list(order_by) + rest]
     part = list(group_first) + [_B]
