@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, RATIO, avg_6, count_if, money_sum, parse_stamp_text, to_money
+from souk.functions.columns import MONEY, avg_6, count_if, money_sum, parse_stamp_text, to_money
 from souk.operators.profile import (
     beside, column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
 )

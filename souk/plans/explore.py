@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.columns import MONEY, PCT, avg_6, count_if, day_diff, pct, to_money
-from souk.operators.profile import beside, key_profile, labelled_counts, union_all, with_total
+from souk.operators.profile import beside, key_profile, union_all, with_total
 from souk.operators.ranking import top_k
 from souk.plans.eda import raw_category, raw_item_totals
 from souk.plans.lake import Lake, layer

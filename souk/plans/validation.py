@@ -15,7 +15,7 @@ from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
     customer_rows, dim_category, dim_customer, dim_date, dim_geolocation, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
-    fact_review, item_rows, order_rows, payment_rows, product_rows, review_rows, seller_rows,
+    fact_review, item_rows, order_rows, payment_rows, product_rows, review_rows,
 )
 from souk.plans import conditions as cond
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, RATIO, avg_2, avg_6, count_if, money_sum, money_sum_nullable
+from souk.functions.columns import MONEY, avg_2, avg_6, count_if, money_sum
 from souk.operators.profile import beside
 from souk.operators.ranking import top_k
 from souk.plans.conditions import (
