@@ -54,6 +54,30 @@ def biz_d_yoy(lake: Lake) -> DataFrame:
     return out.withColumn("yoy_item_value_growth_pct", growth)
 
 
+@layer
+def biz_d_yoy_calendar(lake: Lake) -> DataFrame:
+    """Monthly item value against the same calendar month one year earlier, with growth percentage.
+
+    Unlike the row-offset comparison, a missing month leaves only its own
+    comparison empty. The monthly rows are joined to themselves on (year - 1,
+    month); both sides hold one row per month.
+    """
+    m = vw_monthly_sales(lake).select("calendar_year", "calendar_month", "item_value", "order_count")
+    prev = m.select(
+        (F.col("calendar_year") + 1).alias("calendar_year"), "calendar_month",
+        F.col("item_value").alias("previous_year_item_value"),
+    )
+    out = m.join(prev, ["calendar_year", "calendar_month"], "left")
+    growth = F.when(
+        F.col("previous_year_item_value") != 0,
+        (F.col("item_value") - F.col("previous_year_item_value")) * 100 / F.col("previous_year_item_value"),
+    ).cast(PCT)
+    return out.select(
+        "calendar_year", "calendar_month", "item_value", "order_count", "previous_year_item_value",
+        growth.alias("yoy_item_value_growth_pct"),
+    )
+
+
 @layer
 def biz_g_state(lake: Lake) -> DataFrame:
     """State performance with delivery and cancellation rates."""
@@ -121,17 +145,12 @@ def biz_r_category_reviews(lake: Lake) -> DataFrame:
     )
 
 
-@layer
-def biz_s_seller_exposure(lake: Lake) -> DataFrame:
-    """The fifty sellers with the highest late-delivery rate over the orders they served.
-
-    Delivered and late counts are per item row of a delivered order, as the
-    report defines them. Orders are reduced to three condition columns before
-    the join, and items to their seller id, so the join moves little data.
-    """
-    items = item_rows(lake).select("order_id", "seller_id").join(
-        seller_rows(lake).select("seller_id", "seller_city", "seller_state"), "seller_id", "inner"
-    )
+def _seller_exposure(lake: Lake, per_order: bool) -> DataFrame:
+    """Top fifty sellers by late-delivery rate; delivered and late counts per item row, or per order."""
+    items = item_rows(lake).select("order_id", "seller_id")
+    if per_order:
+        items = items.distinct()
+    items = items.join(seller_rows(lake).select("seller_id", "seller_city", "seller_state"), "seller_id", "inner")
     orders = order_condition_rows(lake).select("order_id", "is_delivered", "is_delivery_late", "delivery_days")
     j = items.join(orders, "order_id", "inner")
     delivered = F.col("is_delivered") == 1
@@ -141,13 +160,38 @@ def biz_s_seller_exposure(lake: Lake) -> DataFrame:
         count_if(F.col("is_delivery_late") == 1).alias("late_order_count"),
         avg_2(F.when(delivered, F.col("delivery_days"))).alias("average_delivery_days"),
     ).withColumn("late_delivery_rate_pct", pct(F.col("late_order_count"), F.col("delivered_order_count")))
-    ranked = top_k(agg, 50, [F.col("late_delivery_rate_pct").desc_nulls_last(), F.col("seller_id").asc()])
+    ranked = top_k(agg, 50, [
+        F.col("late_delivery_rate_pct").desc_nulls_last(), F.col("seller_id").asc(),
+        F.col("seller_city").asc_nulls_first(), F.col("seller_state").asc_nulls_first(),
+    ])
     return ranked.select(
         "seller_id", "seller_city", "seller_state", "order_count", "delivered_order_count", "late_order_count",
         "late_delivery_rate_pct", "average_delivery_days",
     )
 
 
+@layer
+def biz_s_seller_exposure(lake: Lake) -> DataFrame:
+    """The fifty sellers with the highest late-delivery rate over the orders they served.
+
+    Delivered and late counts are per item row of a delivered order, as the
+    report defines them. Orders are reduced to three condition columns before
+    the join, and items to their seller id, so the join moves little data.
+    """
+    return _seller_exposure(lake, per_order=False)
+
+
+@layer
+def biz_s_seller_exposure_per_order(lake: Lake) -> DataFrame:
+    """The fifty sellers with the highest late-delivery rate, each order counted once per seller.
+
+    The item-row counts of the standard report weigh an order by its number of
+    lines from that seller; here (seller, order) pairs are made distinct before
+    the join, so rates and average days are per order.
+    """
+    return _seller_exposure(lake, per_order=True)
+
+
 @layer
 def biz_t_quality(lake: Lake) -> DataFrame:
     """Six data-quality counts over the reporting data."""

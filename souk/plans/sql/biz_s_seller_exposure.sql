@@ -8,4 +8,4 @@ WITH a AS (
 SELECT seller_id, seller_city, seller_state, order_count, delivered_order_count, late_order_count,
        CAST(round(100.0 * late_order_count / NULLIF(delivered_order_count, 0), 2) AS DECIMAL(10,2)) AS late_delivery_rate_pct,
        average_delivery_days
-FROM a ORDER BY late_delivery_rate_pct DESC NULLS LAST, seller_id ASC LIMIT 50
+FROM a ORDER BY late_delivery_rate_pct DESC NULLS LAST, seller_id ASC, seller_city ASC NULLS FIRST, seller_state ASC NULLS FIRST LIMIT 50
