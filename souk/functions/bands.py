@@ -74,11 +74,18 @@ def seller_activity_band(c) -> Column:
     return _ladder(v, [(v == 0, "No Items"), (v <= 10, "Low Volume"), (v <= 100, "Medium Volume")], "High Volume", None)
 
 
-def repeat_segment(c) -> Column:
-    """Repeat-purchase segment of a customer record; 0 orders fall in the last segment."""
+def repeat_segment(c, no_orders_apart: bool = False) -> Column:
+    """Repeat-purchase segment of a customer record.
+
+    0 orders fall in the last segment, unless ``no_orders_apart`` gives them a
+    "No orders" segment of their own.
+    """
     v = col(c)
+    segment = F.when(v == 1, F.lit("One-time customer"))
+    if no_orders_apart:
+        segment = F.when(v == 0, F.lit("No orders")).when(v == 1, F.lit("One-time customer"))
     return (
-        F.when(v == 1, F.lit("One-time customer"))
+        segment
         .when(v.between(2, 3), F.lit("Repeat customer"))
         .when(v.between(4, 5), F.lit("High-repeat customer"))
         .otherwise(F.lit("Very-high-repeat customer"))

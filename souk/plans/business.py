@@ -89,11 +89,9 @@ def biz_g_state(lake: Lake) -> DataFrame:
     )
 
 
-@layer
-def biz_k_repeat_segments(lake: Lake) -> DataFrame:
-    """Customer records grouped by repeat-purchase segment."""
+def _repeat_segments(lake: Lake, no_orders_apart: bool) -> DataFrame:
     c = customer_condition_rows(lake)
-    return c.groupBy(bands.repeat_segment("order_count").alias("customer_segment")).agg(
+    return c.groupBy(bands.repeat_segment("order_count", no_orders_apart).alias("customer_segment")).agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sum("order_count").cast("bigint").alias("total_orders"),
         money_sum("total_item_value").alias("total_item_value"),
@@ -101,6 +99,18 @@ def biz_k_repeat_segments(lake: Lake) -> DataFrame:
     )
 
 
+@layer
+def biz_k_repeat_segments(lake: Lake) -> DataFrame:
+    """Customer records grouped by repeat-purchase segment (records without orders join the last segment)."""
+    return _repeat_segments(lake, no_orders_apart=False)
+
+
+@layer
+def biz_k_repeat_segments_with_no_orders(lake: Lake) -> DataFrame:
+    """Customer records grouped by repeat-purchase segment, with records without orders in a segment of their own."""
+    return _repeat_segments(lake, no_orders_apart=True)
+
+
 @layer
 def biz_l_payment_share(lake: Lake) -> DataFrame:
     """Payment type performance with each type's share of all payment value."""
@@ -120,13 +130,7 @@ def biz_p_delay_orders(lake: Lake) -> DataFrame:
     )
 
 
-@layer
-def biz_r_category_reviews(lake: Lake) -> DataFrame:
-    """Per category: items, gross value, reviewed items and item-weighted average order score.
-
-    Reviews are first averaged per order, so an order with two reviews does not
-    count its items twice.
-    """
+def _category_reviews(lake: Lake, value: str) -> DataFrame:
     order_score = (
         review_rows(lake).where(F.col("review_score").isNotNull()).groupBy("order_id")
         .agg(F.avg(F.col("review_score").cast("decimal(10,2)")).alias("order_score"))
@@ -139,35 +143,26 @@ def biz_r_category_reviews(lake: Lake) -> DataFrame:
     ).join(order_score, "order_id", "left")
     return items.groupBy("category_key", "product_category_name", "product_category_name_english").agg(
         F.count(F.lit(1)).alias("item_count"),
-        money_sum("item_gross_value").alias("item_value"),
+        money_sum(value).alias("item_value"),
         F.count("order_score").alias("reviewed_item_count"),
         F.avg("order_score").cast(RATIO).cast(MONEY).alias("average_review_score"),
     )
 
 
-def _seller_exposure(lake: Lake, per_order: bool) -> DataFrame:
-    """Top fifty sellers by late-delivery rate; delivered and late counts per item row, or per order."""
-    items = item_rows(lake).select("order_id", "seller_id")
-    if per_order:
-        items = items.distinct()
-    items = items.join(seller_rows(lake).select("seller_id", "seller_city", "seller_state"), "seller_id", "inner")
-    orders = order_condition_rows(lake).select("order_id", "is_delivered", "is_delivery_late", "delivery_days")
-    j = items.join(orders, "order_id", "inner")
-    delivered = F.col("is_delivered") == 1
-    agg = j.groupBy("seller_id", "seller_city", "seller_state").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        count_if(delivered).alias("delivered_order_count"),
-        count_if(F.col("is_delivery_late") == 1).alias("late_order_count"),
-        avg_2(F.when(delivered, F.col("delivery_days"))).alias("average_delivery_days"),
-    ).withColumn("late_delivery_rate_pct", pct(F.col("late_order_count"), F.col("delivered_order_count")))
-    ranked = top_k(agg, 50, [
-        F.col("late_delivery_rate_pct").desc_nulls_last(), F.col("seller_id").asc(),
-        F.col("seller_city").asc_nulls_first(), F.col("seller_state").asc_nulls_first(),
-    ])
-    return ranked.select(
-        "seller_id", "seller_city", "seller_state", "order_count", "delivered_order_count", "late_order_count",
-        "late_delivery_rate_pct", "average_delivery_days",
-    )
+@layer
+def biz_r_category_reviews(lake: Lake) -> DataFrame:
+    """Per category: items, gross value, reviewed items and item-weighted average order score.
+
+    Reviews are first averaged per order, so an order with two reviews does not
+    count its items twice. The item value here is gross (price plus freight).
+    """
+    return _category_reviews(lake, "item_gross_value")
+
+
+@layer
+def biz_r_category_reviews_merchandise(lake: Lake) -> DataFrame:
+    """Per category: items, merchandise value (price only), reviewed items and item-weighted average order score."""
+    return _category_reviews(lake, "price")
 
 
 @layer

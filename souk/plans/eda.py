@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, avg_6, count_if, money_sum, parse_stamp_text, to_money
+from souk.functions.columns import MONEY, RATIO, avg_6, count_if, money_sum, parse_stamp_text, to_money
 from souk.operators.profile import (
     beside, column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
 )
@@ -287,6 +287,28 @@ def eda_q7_low_review_categories(lake: Lake) -> DataFrame:
     ])
 
 
+@layer
+def eda_q7_low_review_categories_per_order(lake: Lake) -> DataFrame:
+    """Fifty categories with at least 100 orders and the lowest average order score, each order counted once.
+
+    The item-weighted average lets an order with many items or many raw copies
+    weigh more; here each (category, order) pair carries the order's mean
+    review score once.
+    """
+    r = lake.raw
+    orders = r("shop_orders").select("order_id").distinct()
+    scores = r("order_reviews").groupBy("order_id").agg(
+        F.avg(F.col("review_score").cast(MONEY)).alias("order_score")
+    )
+    pairs = r("order_items").select("order_id", "product_id").join(raw_category(lake), "product_id", "inner").select(
+        "category", "order_id"
+    ).distinct().join(orders, "order_id", "inner")
+    g = pairs.join(scores, "order_id", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("order_score").cast(RATIO).cast(MONEY).alias("avg_review_score"),
+    ).where(F.col("orders") >= 100)
+    return top_k(g, 50, [F.col("avg_review_score").asc_nulls_first(), F.col("category").asc()])
+
+
 @layer
 def eda_fanout_safe_orders(lake: Lake) -> DataFrame:
     """Per order: item, payment and review figures, each aggregated alone; top hundred by item sales."""

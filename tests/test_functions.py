@@ -73,6 +73,11 @@ def test_repeat_segment_zero_orders_is_last_segment(spark):
                    "High-repeat customer", "High-repeat customer", "Very-high-repeat customer"]
 
 
+def test_repeat_segment_can_keep_zero_orders_apart(spark):
+    got = _col(spark, [0, 1, 6, None], "int", lambda c: bands.repeat_segment(c, no_orders_apart=True))
+    assert got == ["No orders", "One-time customer", "Very-high-repeat customer", "Very-high-repeat customer"]
+
+
 def test_average_rounds_through_six_places(spark):
     # mean 81.615 exactly: six places keep the tie, so two places round it up
     df = spark.createDataFrame([(81.61,), (81.62,)], "v double")
