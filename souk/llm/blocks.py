@@ -8,7 +8,7 @@ A name thus reaches its bucket at most once per block, however often its text oc
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +97,15 @@ def unpack_names(data: bytes) -> np.ndarray:
     return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
 
 
+def pack_positions(positions: np.ndarray) -> bytes:
+    """Positions (unsigned, 32-bit) in ascending order as differences."""
+    return to_planes(np.diff(np.sort(positions), prepend=np.uint32(0)))
+
+
+def unpack_positions(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint32), dtype=np.int64)
+
+
 def bucket_edges(names: np.ndarray, buckets: int) -> np.ndarray:
     """Where each of `buckets` equal ranges of names starts in the sorted `names`; one more for the end."""
     return np.searchsorted(names >> _S32, np.array([-(-(b << 32) // buckets) for b in range(buckets + 1)], np.uint64))
@@ -106,8 +115,3 @@ def bucket_count(blocks: DataFrame, names_per_byte: float) -> int:
     """Buckets so that each holds about `BUCKET_NAMES` names, at any size of the corpus."""
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     return max(1, int(total * names_per_byte / BUCKET_NAMES))
-
-
-def joined(parts: Iterable[bytes | None], kind: type) -> np.ndarray:
-    """One array from packed pieces."""
-    return np.concatenate([np.empty(0, kind), *(from_planes(p, kind) for p in parts or () if p)])

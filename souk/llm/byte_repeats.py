@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.blocks import (
-    bucket_count, bucket_edges, byte_names, from_planes, joined, mix, pack_blocks, pack_names, to_planes, unpack_names,
+    bucket_count, bucket_edges, byte_names, from_planes, mix, pack_blocks, pack_names, pack_positions, to_planes, unpack_names, unpack_positions,
 )
 from souk.llm.scratch import Scratch
 
@@ -76,7 +76,7 @@ def _slices(block: int, names: np.ndarray, checks: np.ndarray, positions: np.nda
     order, same = _order(names, checks)
     names, checks, positions = names[order], checks[order] if len(checks) else checks, positions[order].astype(np.uint32)
     repeated = same | np.append(same[1:], False)[: len(same)]
-    rows = [(-1 - block, block, None, None, to_planes(positions[repeated]))] if repeated.any() else []
+    rows = [(-1 - block, block, None, None, pack_positions(positions[repeated]))] if repeated.any() else []
     names, checks, positions = names[~same], checks[~same] if len(checks) else checks, positions[~same]
     edges = bucket_edges(names, buckets)
     rows += [
@@ -99,7 +99,7 @@ def _repeated(key: tuple, rows: pa.Table) -> pa.Table:
     hit = np.zeros(len(order), bool)
     hit[order] = same | np.append(same[1:], False)
     found = [
-        (block, to_planes(from_planes(positions, np.uint32)[own]))
+        (block, pack_positions(from_planes(positions, np.uint32)[own]))
         for block, positions, own in zip(rows["block"].to_pylist(), rows["positions"].to_pylist(), np.split(hit, ends[:-1]), strict=True)
         if own.any()
     ]
@@ -141,7 +141,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                text, at = np.frombuffer(row["text"], np.uint8), joined(row["positions"], np.uint32).astype(np.int64)
+                text, at = np.frombuffer(row["text"], np.uint8), np.concatenate([unpack_positions(x) for x in row["positions"]])
                 edge = np.zeros(len(text) + 1, np.int32)
                 np.add.at(edge, np.maximum(at - modulus + 1, 0), 1)
                 np.add.at(edge, at + 1, -1)
@@ -169,14 +169,16 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
             for batch in batches:
                 for row in batch.to_pylist():
                     starts, counts = (from_planes(row[k], np.uint32).astype(np.int64) for k in ("starts", "counts"))
-                    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                    at = inside + np.repeat(np.cumsum(counts + length - 1) - counts - length + 1, counts)
+                    sizes = counts + length - 1
                     half = byte_names(np.frombuffer(row["text"], np.uint8), (length + 1) // 2)
-                    first, middle, last = half[at], half[at + length // 4], half[at + length // 2]
+                    first, middle, last = (half[i : len(half) - length // 2 + i] for i in (0, length // 4, length // 2))
                     names = mix(first, last)
                     own = (names >= low) & (names <= high)
-                    checks = (mix(mix(last[own], middle[own]), first[own]) >> np.uint64(32)).astype(np.uint32)
-                    yield _slices(row["block"], names[own], checks, (inside + np.repeat(starts, counts))[own], buckets)
+                    for end in np.cumsum(sizes):
+                        own[end - length + 1 : end] = False
+                    at = np.flatnonzero(own)
+                    checks = (mix(mix(last[at], middle[at]), first[at]) >> np.uint64(32)).astype(np.uint32)
+                    yield _slices(row["block"], names[at], checks, at + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)[at], buckets)
 
         return named
 
@@ -189,11 +191,12 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                text, at = np.frombuffer(row["text"], np.uint8), np.unique(joined(row["positions"], np.uint32)).astype(np.int64)
-                edge = np.zeros(len(text) + 1, np.int32)
-                edge[at] += 1
-                edge[at + length] -= 1
-                gone = np.cumsum(edge[:-1]) > 0
+                text, starts = np.frombuffer(row["text"], np.uint8), np.zeros(len(row["text"]) + length, bool)
+                for part in row["positions"] or ():
+                    starts[length + unpack_positions(part)] = True
+                # a byte goes if one of the strings that would cover it starts at most length - 1 bytes earlier
+                seen = np.cumsum(starts, dtype=np.int32)
+                gone = seen[length:] > seen[:-length]
                 ends = np.cumsum(row["sizes"])
                 out = []
                 for doc, end, size in zip(row["ids"], ends, row["sizes"], strict=True):

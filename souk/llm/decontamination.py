@@ -46,7 +46,9 @@ def select_fingerprints(words: list[bytes], ends: np.ndarray, window: int, short
         grams = combine(single, gram)
         starts = np.flatnonzero(text[: len(words) - window + 1] == text[window - 1 :])
         smallest = sliding_window_view(grams, window - gram + 1).argmin(axis=1)
-        chosen = np.unique(starts + smallest[starts])
+        picked = np.zeros(len(grams), bool)
+        picked[starts + smallest[starts]] = True
+        chosen = np.flatnonzero(picked)
         names.append(grams[chosen])
         places.append(chosen)
     for length in short:

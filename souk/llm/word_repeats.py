@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.blocks import bucket_count, bucket_edges, combine, from_planes, joined, pack_blocks, pack_names, to_planes, unpack_names
+from souk.llm.blocks import bucket_count, bucket_edges, combine, from_planes, pack_blocks, pack_names, to_planes, unpack_names
 from souk.llm.scratch import Scratch
 
 # names of edges per byte of text, about one word in six bytes
