@@ -2,27 +2,33 @@
 
 Cut into segments, two vectors have an inner product of at most the sum over segments of n * (mean * mean + deviation * deviation), by the
 inequality of Cauchy and Schwarz. That is the same as a lower bound on their distance, and it costs two numbers a segment. Few long
-segments are tried first, then many short ones; only candidates whose bound still reaches the k-th best score are computed exactly.
+segments are tried first, then many short ones for what is left; only candidates whose bound still reaches the k-th best score are
+computed exactly.
 
-The stated queries meet all rows in blocks: a task holds one block of queries and one of candidates, whatever the tables' size.
+The stated queries meet all rows in cells. A cell holds a few blocks of candidates and a few of queries, whatever the tables' size;
+the number of cells grows instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.scratch import Scratch
 
 QUERY_ROWS, CANDIDATE_ROWS = 512, 8192
+# blocks of each kind in a cell
+CELL_QUERIES, CELL_CANDIDATES = 16, 2
 # segments per vector, coarse to fine
-RESOLUTIONS = (4, 16)
+COARSE, FINE = 4, 16
 
-_BLOCK = "dims int, ids binary, vectors binary"
+_BLOCK = "number bigint, dims int, ids binary, vectors binary"
 
 
 def _pack(vectors: DataFrame, rows: int) -> DataFrame:
@@ -30,10 +36,12 @@ def _pack(vectors: DataFrame, rows: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[int, list[int]]]] = {}
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def block(dims: int, part: list[tuple[int, list[int]]]) -> pa.RecordBatch:
             ids, values = (np.array(x, np.int64).tobytes() for x in zip(*part, strict=True))
-            return pa.RecordBatch.from_arrays([pa.array([dims], pa.int32()), pa.array([ids]), pa.array([values])], names=["dims", "ids", "vectors"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([next(numbers)]), pa.array([dims], pa.int32()), pa.array([ids]), pa.array([values])], names=["number", "dims", "ids", "vectors"])
 
         for batch in batches:
             for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -53,18 +61,23 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([np.stack([p.mean(axis=1), p.std(axis=1)], axis=1) * np.sqrt(p.shape[1]) for p in parts], axis=1)
 
 
+def _reaches(bounds: np.ndarray, least: int) -> np.ndarray:
+    """Whether each bound is at least `least`, with room for rounding."""
+    return bounds + np.abs(bounds) * 1e-9 + 1 >= least
+
+
 def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """(query id, id, score) of each query's `k` best vectors in the block, ties to smaller ids; a vector with the query's id is left out."""
-    bounds = [_statistics(queries, n) @ _statistics(vectors, n).T for n in RESOLUTIONS]
+    bounds = _statistics(queries, COARSE) @ _statistics(vectors, COARSE).T
+    fine_queries, fine = _statistics(queries, FINE), _statistics(vectors, FINE)
     out = []
     for i, (query_id, query) in enumerate(zip(query_ids.tolist(), queries, strict=True)):
         left = np.flatnonzero(ids != query_id)
         if len(left) > k:
-            tried = left[np.argpartition(-bounds[0][i][left], k - 1)[:k]]
+            tried = left[np.argpartition(-bounds[i][left], k - 1)[:k]]
             least = (vectors[tried] @ query).min()
-            for bound in bounds:
-                most = bound[i][left]
-                left = left[most + np.abs(most) * 1e-9 + 1 >= least]
+            left = left[_reaches(bounds[i][left], least)]
+            left = left[_reaches(fine[left] @ fine_queries[i], least)]
         scores = vectors[left] @ query
         order = np.lexsort((ids[left], -scores))[:k]
         out += [(query_id, int(ids[left[j]]), int(scores[j])) for j in order]
@@ -86,16 +99,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str
 
     asked = scratch.write(_pack(clean(queries), QUERY_ROWS), "queries", rows_per_group=4)
     held = scratch.write(_pack(clean(vectors), CANDIDATE_ROWS), "vectors", rows_per_group=4)
-    pairs = held.crossJoin(asked.select(F.col("dims").alias("query_dims"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))).where("dims = query_dims")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                query_ids, ids, wanted, held = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids", "queries", "vectors"))
-                found = best_in_block(query_ids, wanted.reshape(len(query_ids), -1), ids, held.reshape(len(ids), -1), k)
-                columns = list(zip(*found, strict=True)) or [()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
-
-    best = pairs.select("query_ids", "ids", "queries", "vectors").mapInArrow(search, "query_id bigint, id bigint, score bigint")
+    # each candidate meets each query in just one cell
+    rows, columns = (-(-blocks.count() // size) or 1 for blocks, size in ((held, CELL_CANDIDATES), (asked, CELL_QUERIES)))
+    held = held.withColumns({"row": F.expr(f"pmod(xxhash64(number), {rows})"), "column": F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))})
+    asked = asked.withColumns({"column": F.expr(f"cast(pmod(xxhash64(number), {columns}) AS int)"), "row": F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(rows - 1).cast("bigint")))})
+
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        found = []
+        for block in candidates.select(["dims", "ids", "vectors"]).to_pylist() if len(queries) else ():
+            ids, vectors = (np.frombuffer(block[c], np.int64) for c in ("ids", "vectors"))
+            for asking in queries.select(["ids", "vectors"]).to_pylist():
+                query_ids, wanted = (np.frombuffer(asking[c], np.int64) for c in ("ids", "vectors"))
+                found += best_in_block(query_ids, wanted.reshape(len(query_ids), -1), ids, vectors.reshape(len(ids), -1), k)
+        columns = list(zip(*found, strict=True)) or [()] * 3
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
+
+    cell = ["dims", "row", "column"]
+    best = asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(search, "query_id bigint, id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
