@@ -36,8 +36,12 @@ def permuted(number: str, rows: int, seed: int) -> Column:
 
 
 def numbered(docs: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
-    """`docs` with a `row_number` from 0 in the order of the columns `order`, without a task that sees all rows."""
-    rows = scratch.write(docs.orderBy(*order).withColumn("row_number", F.monotonically_increasing_id()), "ordered")
+    """`docs` with a `row_number` from 0 in the order of the columns `order`, without a task that sees all rows.
+
+    The input's own row ids come last in the order, so many rows that are equal in `order` still spread over tasks.
+    """
+    ordered = docs.withColumn("row_number", F.monotonically_increasing_id()).orderBy(*order, "row_number")
+    rows = scratch.write(ordered.withColumn("row_number", F.monotonically_increasing_id()), "ordered")
     part, place = F.expr("shiftright(row_number, 33)"), F.expr("row_number & 8589934591")
     sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
