@@ -21,22 +21,37 @@ from souk.llm.simhash import near_duplicates
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each document whole in `doc` with a `row` number of its own, since document ids can be NULL or repeated."""
+    return Scratch(docs.sparkSession).write(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of `rows` but those whose number stands in the column `id` of `rejected`."""
+    return rows.join(rejected.select(F.col("id").alias("row")), "row", "left_anti").select("doc.*")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: NULL texts and texts without a letter. The rest stays unchanged."""
-    found = identify(docs, learn_prototypes(docs)).where(F.col("language") != UNKNOWN).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(found, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    found = identify(rows.select("row", "doc.text"), learn_prototypes(docs), id_column="row")
+    return without(rows, found.where(F.col("language") == UNKNOWN))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id."""
-    first = near_duplicates(docs, shingle_words=3, radius=3).where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select("row", "doc.text"), id_column="row", shingle_words=3, radius=3)
+    placed = groups.join(rows.select(F.col("row").alias("id"), "doc.doc_id"), "id")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "id"))["id"].alias("first"))
+    return without(rows, groups.select("id").join(first.select(F.col("first").alias("id")), "id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share a passage of 10 words with a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), window=10)
-    return docs.join(found.where("n_hit > 0").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = find_contamination(rows.select("row", "doc.text"), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_column="row", window=10)
+    return without(rows, found.where("n_hit > 0"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline: stages keep clean documents and their columns."""
 
+from collections import Counter
+
 import numpy as np
 
 import corpus_pipeline as pipeline
@@ -13,16 +15,19 @@ def test_each_stage_drops_only_what_it_should(spark, data_dir):
         (10, None, "en", "s", 0), (11, "123 !", None, "s", 5), (12, clean[0], "en", "s", 1), (13, f"before {benchmark} after", "en", "s", 1),
         (14, "the api_key = Zx81kQ0vLm37 is written here", "en", "s", 1),
     ]
+    # repeated rows and ids, and a missing id
+    rows += [rows[1], (2, "another text under an id that is in use", None, None, None), (None, "a text without any id", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = {}
     for name, stage in pipeline.STAGES[:-1]:
         docs = stage(spark, docs, f"{data_dir}/sf0.001")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-        kept[name] = {r["doc_id"]: r["text"] for r in docs.collect()}
-    assert set(kept["language"]) == {0, 1, 2, 3, 4, 12, 13, 14}
-    assert set(kept["near_duplicates"]) == {0, 1, 2, 3, 4, 13, 14}
-    assert set(kept["decontamination"]) == {0, 1, 2, 3, 4, 14}
-    assert kept["secrets"] == {**clean, 14: "the [secret] is written here"}
+        kept[name] = Counter((r["doc_id"], r["text"]) for r in docs.collect())
+    extra = [2, None]
+    assert Counter(d for d, _ in kept["language"].elements()) == Counter([0, 1, 1, 2, 3, 4, 12, 13, 14, *extra])
+    assert Counter(d for d, _ in kept["near_duplicates"].elements()) == Counter([0, 1, 2, 3, 4, 13, 14, *extra])
+    assert Counter(d for d, _ in kept["decontamination"].elements()) == Counter([0, 1, 2, 3, 4, 14, *extra])
+    assert kept["secrets"] == Counter([*clean.items(), (14, "the [secret] is written here"), *((d, t) for d, t, *_ in rows[-2:])])
 
 
 def test_whole_run_returns_full_sequences(spark, data_dir):
