@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 NGRAM = 3
 UNKNOWN = "und"
-# n-gram vectors that a task keeps at hand
-KEPT_VECTORS = 20_000
+# letter vectors that a task keeps at hand, and n-gram vectors and texts that it handles together
+KEPT_LETTERS, NGRAMS_AT_ONCE, TEXTS_AT_ONCE = 20_000, 4096, 128
 # each training text adds the same weight, whatever its length
 _WEIGHT = 1 << 24
 
@@ -44,38 +44,40 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams, return_counts=True)
 
 
-class NgramVectors:
-    """Vectors of n-grams, computed when first seen."""
+class Bundler:
+    """Adds up n-gram vectors. Letter vectors are computed when first seen."""
 
     def __init__(self, dimensions: int):
         self.dimensions, self.letters = dimensions, {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.rows, self.table = {}, np.empty((1024, self.dimensions), np.float32)
-
-    def letter(self, code: int) -> np.ndarray:
-        if code not in self.letters:
-            self.letters[code] = np.random.default_rng(code).choice(np.array([-1, 1], np.float32), self.dimensions)
-        return self.letters[code]
-
-    def bundle(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Weighted sum of the n-grams' vectors."""
-        if len(self.rows) > KEPT_VECTORS:
-            self.clear()
-        places = []
-        for gram in grams.tolist():
-            at = self.rows.get(gram)
-            if at is None:
-                at = self.rows[gram] = len(self.rows)
-                if at == len(self.table):
-                    self.table = np.concatenate([self.table, np.empty_like(self.table)])
-                vector = np.ones(self.dimensions, np.float32)
-                for i in range(NGRAM):
-                    vector *= np.roll(self.letter(gram >> 21 * i & 0x1FFFFF), i)
-                self.table[at] = vector
-            places.append(at)
-        return weights.astype(np.float32) @ self.table[places]
+
+    def _letter_vectors(self, codes: np.ndarray, place: int) -> np.ndarray:
+        distinct, at = np.unique(codes, return_inverse=True)
+        if len(self.letters) > KEPT_LETTERS:
+            self.letters.clear()
+        for code in distinct.tolist():
+            if code not in self.letters:
+                self.letters[code] = np.random.default_rng(code).choice(np.array([-1, 1], np.float32), self.dimensions)
+        return np.roll(np.stack([self.letters[code] for code in distinct.tolist()]), place, axis=1)[at]
+
+    def ngram_vectors(self, grams: np.ndarray) -> np.ndarray:
+        vectors = self._letter_vectors(grams & 0x1FFFFF, 0)
+        for i in range(1, NGRAM):
+            vectors *= self._letter_vectors(grams >> 21 * i & 0x1FFFFF, i)
+        return vectors
+
+    def bundle(self, bags: list[tuple[np.ndarray, np.ndarray]], owners: np.ndarray, rows: int) -> np.ndarray:
+        """One vector for each of `rows` owners: the weighted sum over the n-grams of its bags. Whole-number weights give exact sums."""
+        grams, weights = (np.concatenate(x) for x in zip(*bags, strict=True))
+        owners = np.repeat(owners, [len(g) for g, _ in bags])
+        distinct, at = np.unique(grams, return_inverse=True)
+        out = np.zeros((rows, self.dimensions))
+        for start in range(0, len(distinct), NGRAMS_AT_ONCE):
+            part = distinct[start : start + NGRAMS_AT_ONCE]
+            own = (at >= start) & (at < start + len(part))
+            summed = np.bincount(owners[own] * len(part) + at[own] - start, weights[own], rows * len(part)).reshape(rows, -1)
+            exact = np.float32 if np.abs(summed).sum(axis=1).max() < 1 << 24 else np.float64
+            out += summed.astype(exact) @ self.ngram_vectors(part).astype(exact, copy=False)
+        return out
 
 
 def learn_prototypes(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
@@ -86,13 +88,18 @@ def learn_prototypes(labelled: DataFrame, text_column: str = "text", language_co
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, sums = NgramVectors(dimensions), {}
+        bundler, sums = Bundler(dimensions), {}
         for batch in batches:
-            for text, language in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                grams, counts = ngram_counts(text)
-                if len(grams):
-                    vector = np.rint(vectors.bundle(grams, counts).astype(np.float64) * (_WEIGHT / counts.sum())).astype(np.int64)
-                    sums[language] = sums.get(language, 0) + vector
+            texts, languages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                bags = [ngram_counts(text) for text in texts[start : start + TEXTS_AT_ONCE]]
+                known = [(bag, language) for bag, language in zip(bags, languages[start:], strict=False) if len(bag[0])]
+                if known:
+                    names = sorted({language for _, language in known})
+                    weighted = [(grams, np.rint(counts * (_WEIGHT / counts.sum()))) for (grams, counts), _ in known]
+                    vectors = bundler.bundle(weighted, np.array([names.index(language) for _, language in known]), len(names))
+                    for language, vector in zip(names, vectors.astype(np.int64), strict=True):
+                        sums[language] = sums.get(language, 0) + vector
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.int64()))], names=["language", "sums"])
 
@@ -115,19 +122,18 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str
     matrix = np.array([prototypes[n] for n in names]) if names else np.zeros((0, DIMENSIONS))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = NgramVectors(matrix.shape[1])
+        bundler = Bundler(matrix.shape[1])
         for batch in batches:
-            languages, scores = [], []
-            for text in batch.column(1).to_pylist():
-                grams, counts = ngram_counts(text or "")
-                language, score = UNKNOWN, 0.0
-                if len(grams) and names:
-                    vector = vectors.bundle(grams, counts).astype(np.float64)
-                    cosines = matrix @ vector / max(float(np.linalg.norm(vector)), 1e-9)
-                    best = int(np.argmax(cosines))
-                    language, score = names[best], min(1.0, max(0.0, float(cosines[best])))
-                languages.append(language)
-                scores.append(score)
+            texts = batch.column(1).to_pylist()
+            languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                bags = [ngram_counts(text or "") for text in texts[start : start + TEXTS_AT_ONCE]]
+                known = [i for i, (grams, _) in enumerate(bags) if len(grams)]
+                if known and names:
+                    vectors = bundler.bundle([bags[i] for i in known], np.arange(len(known)), len(known))
+                    cosines = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+                    for i, best, score in zip(known, cosines.argmax(axis=1).tolist(), cosines.max(axis=1).tolist(), strict=True):
+                        languages[start + i], scores[start + i] = names[best], min(1.0, max(0.0, score))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=["id", "language", "score"])
 
     return docs.select(F.col(id_column).cast("bigint"), text_column).mapInArrow(predict, "id bigint, language string, score double")
