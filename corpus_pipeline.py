@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.decontamination import find_contamination
-from souk.llm.language import UNKNOWN, identify, learn_prototypes
+from souk.llm.language import keep_identified, learn_prototypes
 from souk.llm.packing import pack
 from souk.llm.queries import tokenizer_file
 from souk.llm.scratch import Scratch
@@ -21,37 +21,31 @@ from souk.llm.simhash import near_duplicates
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Each document whole in `doc` with a `row` number of its own, since document ids can be NULL or repeated."""
-    return Scratch(docs.sparkSession).write(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
-
-
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of `rows` but those whose number stands in the column `id` of `rejected`."""
-    return rows.join(rejected.select(F.col("id").alias("row")), "row", "left_anti").select("doc.*")
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each document whole in `doc`, with a `key` from its id and text, since ids alone can be NULL or repeated."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: NULL texts and texts without a letter. The rest stays unchanged."""
-    rows = numbered(docs)
-    found = identify(rows.select("row", "doc.text"), learn_prototypes(docs), id_column="row")
-    return without(rows, found.where(F.col("language") == UNKNOWN))
+    return keep_identified(docs, learn_prototypes(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select("row", "doc.text"), id_column="row", shingle_words=3, radius=3)
-    placed = groups.join(rows.select(F.col("row").alias("id"), "doc.doc_id"), "id")
-    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "id"))["id"].alias("first"))
-    return without(rows, groups.select("id").join(first.select(F.col("first").alias("id")), "id", "left_anti"))
+    """Of each group of near-duplicates keep one document, the one with the smallest key. Of repeated rows one stays."""
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select("key", "doc.text"), id_column="key", shingle_words=3, radius=3)
+    counts = groups.groupBy(F.col("id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
+    single = rows.join(counts.where("key <> component_id OR copies > 1"), "key", "left_anti")
+    repeated = rows.join(counts.where("key = component_id AND copies > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share a passage of 10 words with a benchmark item."""
-    rows = numbered(docs)
-    found = find_contamination(rows.select("row", "doc.text"), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_column="row", window=10)
-    return without(rows, found.where("n_hit > 0"))
+    rows = keyed(docs)
+    found = find_contamination(rows.select("key", "doc.text"), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_column="key", window=10)
+    return rows.join(found.where("n_hit > 0").select(F.col("id").alias("key")), "key", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -112,28 +112,51 @@ def learn_prototypes(labelled: DataFrame, text_column: str = "text", language_co
     return {language: v / np.linalg.norm(v) for language, v in prototypes.items() if v.any()}
 
 
+class Identifier:
+    """The nearest prototype of each text."""
+
+    def __init__(self, prototypes: dict[str, np.ndarray]):
+        self.names = list(prototypes)
+        self.matrix = np.array([prototypes[n] for n in self.names]) if prototypes else np.zeros((0, DIMENSIONS))
+        self.bundler = Bundler(self.matrix.shape[1])
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            bags = [ngram_counts(text or "") for text in texts[start : start + TEXTS_AT_ONCE]]
+            known = [i for i, (grams, _) in enumerate(bags) if len(grams)]
+            if known and self.names:
+                vectors = self.bundler.bundle([bags[i] for i in known], np.arange(len(known)), len(known))
+                cosines = vectors @ self.matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+                for i, best, score in zip(known, cosines.argmax(axis=1).tolist(), cosines.max(axis=1).tolist(), strict=True):
+                    languages[start + i], scores[start + i] = self.names[best], min(1.0, max(0.0, score))
+        return languages, scores
+
+
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, language, score) of every row: the language with the nearest prototype and its cosine, from 0 to 1.
 
     Texts that are NULL or have no letter get 'und' and 0, as do all texts when nothing was learned. Ties go to the first language by
     name. Ids are returned as they are, repeated or NULL; other columns are ignored.
     """
-    names = list(prototypes)
-    matrix = np.array([prototypes[n] for n in names]) if names else np.zeros((0, DIMENSIONS))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bundler = Bundler(matrix.shape[1])
+        identifier = Identifier(prototypes)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                bags = [ngram_counts(text or "") for text in texts[start : start + TEXTS_AT_ONCE]]
-                known = [i for i, (grams, _) in enumerate(bags) if len(grams)]
-                if known and names:
-                    vectors = bundler.bundle([bags[i] for i in known], np.arange(len(known)), len(known))
-                    cosines = vectors @ matrix.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-                    for i, best, score in zip(known, cosines.argmax(axis=1).tolist(), cosines.max(axis=1).tolist(), strict=True):
-                        languages[start + i], scores[start + i] = names[best], min(1.0, max(0.0, score))
+            languages, scores = identifier.predict(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=["id", "language", "score"])
 
     return docs.select(F.col(id_column).cast("bigint"), text_column).mapInArrow(predict, "id bigint, language string, score double")
+
+
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_column: str = "text") -> DataFrame:
+    """The rows of `docs` whose language `identify` tells, unchanged; those that get 'und' go."""
+    place = docs.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identifier = Identifier(prototypes)
+        for batch in batches:
+            languages, _ = identifier.predict(batch.column(place).to_pylist())
+            yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -25,9 +25,10 @@ def test_each_stage_drops_only_what_it_should(spark, data_dir):
         kept[name] = Counter((r["doc_id"], r["text"]) for r in docs.collect())
     extra = [2, None]
     assert Counter(d for d, _ in kept["language"].elements()) == Counter([0, 1, 1, 2, 3, 4, 12, 13, 14, *extra])
-    assert Counter(d for d, _ in kept["near_duplicates"].elements()) == Counter([0, 1, 2, 3, 4, 13, 14, *extra])
-    assert Counter(d for d, _ in kept["decontamination"].elements()) == Counter([0, 1, 2, 3, 4, 14, *extra])
-    assert kept["secrets"] == Counter([*clean.items(), (14, "the [secret] is written here"), *((d, t) for d, t, *_ in rows[-2:])])
+    one = next(d for d, _ in kept["near_duplicates"] if d in (0, 12))  # two documents with one text
+    assert Counter(d for d, _ in kept["near_duplicates"].elements()) == Counter([one, 1, 2, 3, 4, 13, 14, *extra])
+    assert Counter(d for d, _ in kept["decontamination"].elements()) == Counter([one, 1, 2, 3, 4, 14, *extra])
+    assert kept["secrets"] == Counter([(one, clean[0]), *list(clean.items())[1:], (14, "the [secret] is written here"), *((d, t) for d, t, *_ in rows[-2:])])
 
 
 def test_whole_run_returns_full_sequences(spark, data_dir):
