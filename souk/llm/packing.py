@@ -8,6 +8,7 @@ this row every `length` tokens. No task sees more than its own documents, and on
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from souk.llm.scratch import Scratch
 
-# words whose tokens a task keeps at hand
-KEPT_WORDS = 400_000
+# words whose tokens a worker keeps at hand
+KEPT_WORDS = 600_000
 
 _TOKENIZED = "part int, id bigint, before bigint, tokens bigint, ids binary"
 
@@ -40,7 +41,8 @@ class WordTokens(dict):
             word = word.lower()
         ids = self.words.get(word)
         if ids is None:
-            ids = self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
         return ids
 
     def __missing__(self, piece: str) -> bytes:
@@ -62,9 +64,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_token: int, id_column: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        import tokenizers
 
-        words, end = WordTokens(Tokenizer.from_file(tokenizer_file)), np.array([end_token], "<u4").tobytes()
+        # Spark reuses worker processes, and an imported module outlasts a task: the next one finds the words seen so far
+        known = vars(tokenizers).setdefault("_known_words", {})
+        if tokenizer_file not in known:
+            known[tokenizer_file] = WordTokens(tokenizers.Tokenizer.from_file(tokenizer_file))
+        words, end = known[tokenizer_file], struct.pack("<I", end_token)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [words.text(text.as_py() or "") + end for text in batch.column(1)]
