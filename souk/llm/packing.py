@@ -98,7 +98,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_token: int = 1, length: int =
     totals = written.groupBy("part").agg(F.sum("tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    placed = written.join(offsets, "part").withColumn("at", F.col("base") + F.col("before"))
+    # one row for each task of the first pass, so small at any size
+    placed = written.join(F.broadcast(offsets), "part").withColumn("at", F.col("base") + F.col("before"))
     cut = placed.withColumn("sequence_id", F.explode(F.expr(f"sequence(at div {length}, (at + tokens - 1) div {length})")))
     cut = cut.withColumn("start", F.expr(f"greatest(0, sequence_id * {length} - at)"))
     cut = cut.withColumn("length", F.expr(f"least(tokens, (sequence_id + 1) * {length} - at) - start"))
