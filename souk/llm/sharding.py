@@ -46,7 +46,8 @@ def numbered(docs: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
     sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
-    return rows.withColumn("part", part).join(bases, "part").withColumn("row_number", F.col("base") + place).drop("part", "base")
+    # one row for each task that wrote rows, so small at any size
+    return rows.withColumn("part", part).join(F.broadcast(bases), "part").withColumn("row_number", F.col("base") + place).drop("part", "base")
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, order: list[str], seed: int = 1) -> DataFrame:
