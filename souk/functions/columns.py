@@ -35,12 +35,12 @@ def digits_to_int(c: str | Column) -> Column:
 
 
 def to_money(c: str | Column) -> Column:
-    """A floating amount as DECIMAL(18,2), rounded half up to cents."""
-    return col(c).cast(MONEY)
+    """A floating amount as DECIMAL(18,2), rounded half up to cents; NULL if it is out of range."""
+    return col(c).try_cast(MONEY)
 
 
 def to_coord(c: str | Column) -> Column:
-    return col(c).cast(COORD)
+    return col(c).try_cast(COORD)
 
 
 def to_whole(c: str | Column) -> Column:
@@ -100,6 +100,26 @@ def avg_6(c: str | Column) -> Column:
     return F.avg(col(c).cast(MONEY)).cast(RATIO)
 
 
+def mean_of(total: Column, n: Column, kind: T.DecimalType) -> Column:
+    """total / n rounded half up once, from the exact decimal ``total``; NULL when n is 0.
+
+    Spark rounds a quotient of decimals to some more places first, which lifts
+    values just below a half. Here the quotient is taken in whole units of the
+    last place, without any fraction.
+    """
+    unit = 10 ** kind.scale
+    whole = T.DecimalType(38, 0)
+    divisor = (n * 2).cast(whole)
+    doubled = (F.abs(total) * F.lit(2 * unit)).cast(whole) + n
+    units = (doubled - doubled % divisor) / divisor
+    return F.when(n > 0, F.signum(total).cast("int") * units.cast(T.DecimalType(26, 0)) / F.lit(unit)).cast(kind)
+
+
+def mean(c: str | Column, kind: T.DecimalType = MONEY) -> Column:
+    """Mean of the non-null values of a decimal column, rounded half up once."""
+    return mean_of(F.sum(col(c)), F.count(col(c)), kind)
+
+
 def pct(part: str | Column, whole: str | Column) -> Column:
     """100 * part / whole as DECIMAL(10,2) rounded half up; NULL when whole is 0 or NULL."""
     w = col(whole).cast(T.DecimalType(20, 2))

@@ -20,42 +20,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# default number of hash buckets; each bucket is numbered by one window task.
-# The session setting ``souk.key.buckets`` overrides it: a larger input wants
-# more buckets so that one window task holds a bounded number of rows. Keys
-# stay dense and reproducible for any bucket count, but a different count
-# numbers the rows differently.
-KEY_BUCKETS = 4096
-BUCKETS_SETTING = "souk.key.buckets"
+# number of hash buckets at any size of the input: another count would number
+# the rows differently
+KEY_BUCKETS = 65536
 
 _B, _RN, _N, _BASE = "__sk_bucket", "__sk_rn", "__sk_n", "__sk_base"
 
 
-def key_bucket(columns: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
-    """Bucket of a business key: first 8 hex digits of MD5 over the key text, modulo ``buckets``."""
+def key_bucket(columns: Sequence[str]) -> Column:
+    """Bucket of a business key: first 8 hex digits of MD5 over the key text, modulo :data:`KEY_BUCKETS`."""
     text = F.concat_ws("\u0001", *[F.col(f"`{c}`").cast("string") for c in columns])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % F.lit(buckets)
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % F.lit(KEY_BUCKETS)
 
 
-def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], group_first: Sequence[str] = (),
-                       buckets: int | None = None) -> DataFrame:
+def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], group_first: Sequence[str] = ()) -> DataFrame:
     """``df`` with a leading BIGINT column ``key`` numbering its rows 1..n.
 
     ``group_first`` columns split the numbering into consecutive ranges (all
     rows of the first value get the lowest keys); inside a group, rows are
-    ordered by bucket of ``order_by`` and then by ``order_by`` itself. The
-    bucket count is ``buckets``, else the session's ``souk.key.buckets``,
-    else :data:`KEY_BUCKETS`.
+    ordered by bucket of ``order_by`` and then by ``order_by`` itself.
     """
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get(BUCKETS_SETTING, str(KEY_BUCKETS)))
     rest = [c for c in df.columns if c not in order_by and c not in group_first]
     order = [F.col(f"`{c}`").asc_nulls_first() for c in list(order_by) + rest]
     part = list(group_first) + [_B]
-    numbered = df.withColumn(_B, key_bucket(order_by, buckets)).withColumn(
-        _RN, F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-    )
-    sizes = numbered.groupBy(*part).agg(F.max(_RN).alias(_N))
+    placed = df.withColumn(_B, key_bucket(order_by))
+    numbered = placed.withColumn(_RN, F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    sizes = placed.groupBy(*part).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_BASE))
     return numbered.join(F.broadcast(offsets), part).select(

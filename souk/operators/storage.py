@@ -28,11 +28,15 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], max_records_p
 
     Each output file covers a narrow, mostly disjoint range of the keys, and
     Parquet row-group statistics let readers skip files and row groups whose
-    range misses a filter. NULL keys sort first and are kept.
+    range misses a filter. NULL keys sort first and are kept. Name a second key
+    that varies within the first, so that rows of one hot key spread over files.
+    The number of ranges is the session's ``spark.sql.shuffle.partitions``;
+    stated here, it keeps Spark from merging ranges.
     """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys]
     (
-        df.repartitionByRange(*order)
+        df.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)

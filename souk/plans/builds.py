@@ -48,9 +48,19 @@ def _path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
+LAYERS = ("raw", "staging", "star", "conditions")
+
+
+def _reopen(lake: Lake, root: str, layer: str) -> None:
+    """Mark a layer and those after it as unfinished, before any of its tables is replaced."""
+    for name in LAYERS[LAYERS.index(layer) :]:
+        write_marker(lake.spark, _path(root, "_done", name), "")
+
+
 def land_raw(lake: Lake, root: str) -> DataFrame:
     """Land the nine raw tables unchanged; stop before writing if any is missing or mistyped."""
     frames = {name: lake.raw(name) for name in RAW_TABLES}  # raises on a missing table or schema drift
+    _reopen(lake, root, "raw")
     landed = []
     for name, df in frames.items():
         out = write_table(df, _path(root, "raw", f"{name}.parquet"))
@@ -65,6 +75,7 @@ def build_staging(lake: Lake, root: str) -> DataFrame:
     cells it nulls are the drop in non-null cells from raw to staged, counted
     per column in one aggregation on each side.
     """
+    _reopen(lake, root, "staging")
     reports = []
     for stg_name, raw_name in STAGED_FROM.items():
         raw = lake.raw(raw_name)
@@ -99,6 +110,7 @@ def build_star(lake: Lake, root: str) -> DataFrame:
     """Check and write the six dimensions and four facts; report each table's rows."""
     frames = {name: getattr(star, name)(lake) for name in STAR_TABLES}
     _check_unique(frames)
+    _reopen(lake, root, "star")
     written = []
     for name in STAR_TABLES:
         out = write_table(frames[name], _path(root, "star", name))
@@ -109,6 +121,7 @@ def build_star(lake: Lake, root: str) -> DataFrame:
 
 def build_conditions(lake: Lake, root: str) -> DataFrame:
     """Write the seven condition tables over the (written) star; report each table's rows."""
+    _reopen(lake, root, "conditions")
     written = []
     for name in CONDITION_TABLES:
         out = write_table(getattr(conditions, name)(lake), _path(root, "conditions", name))
@@ -239,11 +252,6 @@ def required_objects(spark, root: str) -> DataFrame:
     return union_all(parts)
 
 
-def val_required_objects(spark, base: str) -> DataFrame:
-    """Whether the warehouse built from ``base`` holds every required table and view, with row counts."""
-    return required_objects(spark, warehouse_root(spark, base))
-
-
 def raw_landing(spark, base: str) -> DataFrame:
     """Land the nine raw tables unchanged under the warehouse root and count their rows."""
     return land_raw(Lake(spark, base), warehouse_root(spark, base))
@@ -288,7 +296,7 @@ def table_size_profile(spark, base: str) -> DataFrame:
 
 
 def write_layout(spark, base: str) -> DataFrame:
-    """The order item fact written clustered on product_key, read back from its files."""
+    """The order item fact written clustered on product and item key, read back from its files."""
     lake = Lake(spark, base)
     return write_clustered(star.fact_order_item(lake), _path(warehouse_root(spark, base), "layout", "fact_order_item"),
-                           ["product_key"])
+                           ["product_key", "order_item_key"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, RATIO, avg_6, count_if, money_sum, parse_stamp_text, to_money
+from souk.functions.columns import MONEY, RATIO, avg_6, count_if, mean, mean_of, money_sum, parse_stamp_text, to_money
 from souk.operators.profile import (
     beside, column_inventory, duplicate_values, key_profile, labelled_counts, null_profile, orphan_count, row_counts, union_all,
 )
@@ -152,7 +152,7 @@ def eda_payment_reconciliation(lake: Lake) -> DataFrame:
     d = F.col("difference")
     return order_reconciliation(lake).agg(
         F.count(F.lit(1)).alias("comparable_orders"),
-        F.avg(d).cast(MONEY).alias("avg_payment_minus_item_value"),
+        mean(d).alias("avg_payment_minus_item_value"),
         count_if(F.abs(d) <= F.lit(0.01).cast(MONEY)).alias("approximately_equal_orders"),
         count_if(d > F.lit(0.01).cast(MONEY)).alias("payment_above_item_value"),
         count_if(d < F.lit(-0.01).cast(MONEY)).alias("payment_below_item_value"),
@@ -205,9 +205,9 @@ def eda_customer_type(lake: Lake) -> DataFrame:
 
 @layer
 def eda_top_customers(lake: Lake) -> DataFrame:
-    """The hundred (person, state) groups with the highest item plus freight value."""
+    """The hundred (person, state) groups with the highest item plus freight value; orders without items don't count."""
     po = _person_orders(lake).select("order_id", "customer_unique_id", "customer_state").distinct()
-    j = po.join(raw_item_totals(lake), "order_id", "left")
+    j = po.join(raw_item_totals(lake), "order_id")
     g = j.groupBy("customer_unique_id", "customer_state").agg(
         F.count_distinct("order_id").alias("orders"),
         money_sum("merchandise").alias("merchandise_sales"),
@@ -281,7 +281,7 @@ def eda_q7_low_review_categories(lake: Lake) -> DataFrame:
         F.sum(F.col("copies") * F.col("score_sum")).alias("num"),
         F.sum(F.col("copies") * F.col("score_n")).alias("den"),
     ).where(F.col("orders") >= 100)
-    avg = F.when(F.col("den") > 0, F.col("num").cast("decimal(38,0)") / F.col("den")).cast(MONEY)
+    avg = mean_of(F.col("num"), F.col("den"), MONEY)
     return top_k(g.select("category", "orders", avg.alias("avg_review_score")), 50, [
         F.col("avg_review_score").asc_nulls_first(), F.col("category").asc(),
     ])

@@ -8,28 +8,17 @@ from pyspark.sql import functions as F
 from souk.plans.lake import Lake, layer
 from souk.plans.staging import stg_customers
 
-# relative standard deviation asked of the HyperLogLog++ sketch; 5% bounds are five of these
-SKETCH_RSD = 0.01
-# states whose estimate is below this are counted exactly (covers every true count under 100)
-EXACT_BELOW = 1000
+# a sketch keeps up to 2^14 hashes: exact up to that many persons, within about 2% above
+SKETCH_LOG_SIZE = 14
 
 
 @layer
 def unique_person_estimate(lake: Lake) -> DataFrame:
     """Estimated distinct persons per customer state, exact for small states.
 
-    Large states get a HyperLogLog++ sketch (fixed-size per group, merged
-    map-side, so no person list is ever shuffled or gathered). States whose
-    estimate is small are recounted exactly over their own rows only.
+    Each state gets a Theta sketch of bounded size, merged map-side, so no
+    list of persons is ever shuffled or gathered.
     """
-    s = stg_customers(lake).where(F.col("customer_state").isNotNull()).select("customer_state", "customer_unique_id")
-    approx = s.groupBy("customer_state").agg(
-        F.approx_count_distinct("customer_unique_id", SKETCH_RSD).alias("approx")
-    )
-    small = approx.where(F.col("approx") < EXACT_BELOW).select("customer_state")
-    exact = s.join(small, "customer_state", "left_semi").groupBy("customer_state").agg(
-        F.count_distinct("customer_unique_id").alias("exact")
-    )
-    return approx.join(exact, "customer_state", "left").select(
-        "customer_state", F.coalesce("exact", "approx").cast("bigint").alias("estimated_persons")
-    )
+    people = stg_customers(lake).where(F.col("customer_state").isNotNull())
+    sketches = people.groupBy("customer_state").agg(F.theta_sketch_agg("customer_unique_id", SKETCH_LOG_SIZE).alias("sketch"))
+    return sketches.select("customer_state", F.theta_sketch_estimate("sketch").cast("bigint").alias("estimated_persons"))

@@ -33,24 +33,15 @@ def perf_item_by_product(lake: Lake) -> DataFrame:
         F.count("price").alias("__price_n"),
     )
     keyed = per_id.join(key_lookup(product_keys(lake), "product_id", "product_key"), "product_id", "left")
-    # products that are unknown to the dimension all fall into one NULL-key group
-    known = keyed.where(F.col("product_key").isNotNull()).select(
-        "product_key", "product_id", "item_count", "total_price", "total_freight", "total_item_gross_value",
-        "__price_sum", "__price_n",
-    )
-    unknown = keyed.where(F.col("product_key").isNull()).agg(
+    known_id = F.when(F.col("product_key").isNotNull(), F.col("product_id"))
+    both = keyed.groupBy("product_key", known_id.alias("product_id")).agg(
         F.sum("item_count").alias("item_count"),
         money_sum("total_price").alias("total_price"),
         money_sum("total_freight").alias("total_freight"),
         money_sum("total_item_gross_value").alias("total_item_gross_value"),
         F.sum("__price_sum").alias("__price_sum"),
         F.sum("__price_n").alias("__price_n"),
-    ).where(F.col("item_count").isNotNull()).select(
-        F.lit(None).cast("bigint").alias("product_key"), F.lit(None).cast("string").alias("product_id"),
-        F.col("item_count").cast("bigint").alias("item_count"), "total_price", "total_freight",
-        "total_item_gross_value", "__price_sum", "__price_n",
     )
-    both = known.unionByName(unknown)
     average = F.when(F.col("__price_n") > 0, F.col("__price_sum") / F.col("__price_n")).cast("decimal(18,6)").cast("decimal(18,2)")
     return both.select(
         "product_key", "product_id", "item_count", "total_price", "total_freight", "total_item_gross_value",

@@ -74,7 +74,7 @@ customer_rows AS (
     FROM stg_customers WHERE customer_id IS NOT NULL GROUP BY customer_id
 ),
 dim_customer AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(customer_id AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, customer_id) AS customer_key, customer_id, customer_unique_id,
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(customer_id AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, customer_id) AS customer_key, customer_id, customer_unique_id,
            customer_zip_code_prefix, customer_city, customer_state
     FROM customer_rows
 ),
@@ -84,7 +84,7 @@ seller_rows AS (
     FROM stg_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id
 ),
 dim_seller AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(seller_id AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, seller_id) AS seller_key, * FROM seller_rows
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(seller_id AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, seller_id) AS seller_key, * FROM seller_rows
 ),
 translated AS (
     SELECT product_category_name, max(product_category_name_english) AS product_category_name_english
@@ -99,7 +99,7 @@ category_rows AS (
       AND p.product_category_name NOT IN (SELECT product_category_name FROM translated)
 ),
 dim_category AS (
-    SELECT row_number() OVER (ORDER BY untranslated, CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(product_category_name AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, product_category_name) AS category_key,
+    SELECT row_number() OVER (ORDER BY untranslated, CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(product_category_name AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, product_category_name) AS category_key,
            product_category_name, product_category_name_english
     FROM category_rows
 ),
@@ -111,10 +111,10 @@ product_rows AS (
     WHERE p.product_id IS NOT NULL
 ),
 dim_product AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(product_id AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, product_id, product_category_name NULLS FIRST) AS product_key, * FROM product_rows
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(product_id AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, product_id, product_category_name NULLS FIRST) AS product_key, * FROM product_rows
 ),
 dim_geolocation AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(geolocation_zip_code_prefix AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, geolocation_zip_code_prefix) AS geolocation_key, *
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(geolocation_zip_code_prefix AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, geolocation_zip_code_prefix) AS geolocation_key, *
     FROM (
         SELECT geolocation_zip_code_prefix, max(geolocation_city) AS geolocation_city,
                max(geolocation_state) AS geolocation_state,
@@ -147,7 +147,7 @@ order_rows AS (
     FROM stg_orders WHERE order_id IS NOT NULL
 ),
 fact_order AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(o.order_id AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, o.order_id, o.customer_id NULLS FIRST, o.order_status NULLS FIRST) AS order_key,
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(o.order_id AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, o.order_id, o.customer_id NULLS FIRST, o.order_status NULLS FIRST) AS order_key,
            o.order_id, c.customer_key, o.purchase_date_key, o.order_status, o.order_purchase_timestamp,
            o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date,
            o.order_estimated_delivery_date
@@ -163,7 +163,7 @@ item_rows AS (
     FROM stg_order_items WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL
 ),
 fact_order_item AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(i.order_id AS VARCHAR), CAST(i.order_item_id AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, i.order_id, i.order_item_id, i.product_id NULLS FIRST, i.seller_id NULLS FIRST) AS order_item_key,
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(i.order_id AS VARCHAR), CAST(i.order_item_id AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, i.order_id, i.order_item_id, i.product_id NULLS FIRST, i.seller_id NULLS FIRST) AS order_item_key,
            i.order_id, i.order_item_id, p.product_key, s.seller_key, i.shipping_limit_date, i.price, i.freight_value,
            i.item_gross_value
     FROM item_rows i LEFT JOIN dim_product p ON i.product_id = p.product_id
@@ -173,14 +173,14 @@ payment_rows AS (
     SELECT * FROM stg_order_payments WHERE order_id IS NOT NULL
 ),
 fact_payment AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(order_id AS VARCHAR), CAST(payment_sequential AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, order_id, payment_sequential NULLS FIRST, payment_type NULLS FIRST) AS payment_key, *
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(order_id AS VARCHAR), CAST(payment_sequential AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, order_id, payment_sequential NULLS FIRST, payment_type NULLS FIRST) AS payment_key, *
     FROM payment_rows
 ),
 review_rows AS (
     SELECT DISTINCT * FROM stg_order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
 ),
 fact_review AS (
-    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(review_id AS VARCHAR), CAST(order_id AS VARCHAR))), 1, 8)) AS BIGINT) % 4096, review_id, order_id, review_score NULLS FIRST) AS review_key, * FROM review_rows
+    SELECT row_number() OVER (ORDER BY CAST(('0x' || substr(md5(concat_ws(chr(1), CAST(review_id AS VARCHAR), CAST(order_id AS VARCHAR))), 1, 8)) AS BIGINT) % 65536, review_id, order_id, review_score NULLS FIRST) AS review_key, * FROM review_rows
 ),
 order_cond AS (
     SELECT o.*,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, COORD
+from souk.functions.columns import MONEY, COORD, mean
 from souk.operators.keys import with_surrogate_key
 from souk.plans.lake import Lake, layer
 from souk.plans.staging import (
@@ -140,8 +140,8 @@ def dim_geolocation(lake: Lake) -> DataFrame:
     rows = g.groupBy("geolocation_zip_code_prefix").agg(
         F.max("geolocation_city").alias("geolocation_city"),
         F.max("geolocation_state").alias("geolocation_state"),
-        F.avg("geolocation_lat").cast(COORD).alias("avg_latitude"),
-        F.avg("geolocation_lng").cast(COORD).alias("avg_longitude"),
+        mean("geolocation_lat", COORD).alias("avg_latitude"),
+        mean("geolocation_lng", COORD).alias("avg_longitude"),
     )
     return with_surrogate_key(rows, "geolocation_key", ["geolocation_zip_code_prefix"]).select(
         "geolocation_key", "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state", "avg_latitude", "avg_longitude"
@@ -176,8 +176,8 @@ def dim_date(lake: Lake) -> DataFrame:
 
 @layer
 def order_rows(lake: Lake) -> DataFrame:
-    """One row per distinct staged order (exact repeats collapse), with its purchase date key."""
-    o = stg_orders(lake).where(F.col("order_id").isNotNull()).distinct()
+    """One row per staged order id (repeats are copies and collapse), with its purchase date key."""
+    o = stg_orders(lake).where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
     return o.select(
         "order_id", "customer_id", date_key("order_purchase_timestamp").alias("purchase_date_key"),
         "order_status", *ORDER_STAMPS,
@@ -198,8 +198,8 @@ def orders_with_customer(lake: Lake) -> DataFrame:
 @layer
 def fact_order(lake: Lake) -> DataFrame:
     """Order fact: one row per order with customer key, purchase date key and a surrogate key."""
-    keyed = order_rows(lake).join(dim_customer(lake).select("customer_id", "customer_key"), "customer_id", "left")
-    return with_surrogate_key(keyed, "order_key", ["order_id"]).select(
+    keyed = with_surrogate_key(order_rows(lake), "order_key", ["order_id"])
+    return keyed.join(dim_customer(lake).select("customer_id", "customer_key"), "customer_id", "left").select(
         "order_key", "order_id", "customer_key", "purchase_date_key", "order_status", *ORDER_STAMPS
     )
 
@@ -215,14 +215,13 @@ def item_rows(lake: Lake) -> DataFrame:
 @layer
 def fact_order_item(lake: Lake) -> DataFrame:
     """Order item fact with product and seller keys (NULL when unknown) and a surrogate key."""
-    i = item_rows(lake)
-    keyed = (
+    i = with_surrogate_key(item_rows(lake), "order_item_key", ["order_id", "order_item_id"])
+    return (
         i.join(key_lookup(product_keys(lake), "product_id", "product_key"), "product_id", "left")
         .join(dim_seller(lake).select("seller_id", "seller_key"), "seller_id", "left")
-        .select("order_id", "order_item_id", "product_key", "seller_key", "shipping_limit_date", "price",
+        .select("order_item_key", "order_id", "order_item_id", "product_key", "seller_key", "shipping_limit_date", "price",
                 "freight_value", "item_gross_value")
     )
-    return with_surrogate_key(keyed, "order_item_key", ["order_id", "order_item_id"])
 
 
 @layer
@@ -238,8 +237,9 @@ def fact_payment(lake: Lake) -> DataFrame:
 
 @layer
 def review_rows(lake: Lake) -> DataFrame:
-    """One row per distinct (review_id, order_id) pair; exact repeats collapse."""
-    return stg_order_reviews(lake).where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull()).distinct()
+    """One row per (review_id, order_id) pair; repeats are copies and collapse, so reports read only the columns they use."""
+    reviews = stg_order_reviews(lake).where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
+    return reviews.dropDuplicates(["review_id", "order_id"])
 
 
 @layer

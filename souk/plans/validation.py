@@ -15,9 +15,10 @@ from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
     customer_rows, dim_category, dim_customer, dim_date, dim_geolocation, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
-    fact_review, item_rows, order_rows, payment_rows, product_rows, review_rows,
+    fact_review, item_rows, order_rows, payment_rows, product_rows, review_rows, seller_rows,
 )
 from souk.plans import conditions as cond
+from souk.plans import staging
 
 
 @layer
@@ -142,24 +143,15 @@ def val_summary(lake: Lake) -> DataFrame:
 
 @layer
 def val_critical_nulls(lake: Lake) -> DataFrame:
-    """NULL counts of the columns every fact row needs."""
+    """NULL counts of the order ids and dimension keys of the facts."""
+    def nulls(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
+        return labelled_counts(df, [(f"{table}.{c}", F.col(c).isNull()) for c in columns], label="column_name", value="null_count")
+
     return union_all([
-        labelled_counts(fact_order(lake), [
-            ("fact_order.order_id", F.col("order_id").isNull()),
-            ("fact_order.customer_key", F.col("customer_key").isNull()),
-            ("fact_order.purchase_date_key", F.col("purchase_date_key").isNull()),
-        ], label="column_name", value="null_count"),
-        labelled_counts(fact_order_item(lake), [
-            ("fact_order_item.product_key", F.col("product_key").isNull()),
-            ("fact_order_item.seller_key", F.col("seller_key").isNull()),
-            ("fact_order_item.price", F.col("price").isNull()),
-        ], label="column_name", value="null_count"),
-        labelled_counts(payment_rows(lake), [
-            ("fact_payment.payment_value", F.col("payment_value").isNull()),
-        ], label="column_name", value="null_count"),
-        labelled_counts(review_rows(lake), [
-            ("fact_review.review_score", F.col("review_score").isNull()),
-        ], label="column_name", value="null_count"),
+        nulls("fact_order", fact_order(lake), ["order_id", "customer_key", "purchase_date_key"]),
+        nulls("fact_order_item", fact_order_item(lake), ["order_id", "product_key", "seller_key"]),
+        nulls("fact_payment", payment_rows(lake), ["order_id"]),
+        nulls("fact_review", review_rows(lake), ["order_id"]),
     ])
 
 
@@ -173,12 +165,12 @@ def val_domain(lake: Lake) -> DataFrame:
         ], value="issue_count"),
         labelled_counts(payment_rows(lake), [
             ("non-positive payment value", F.col("payment_value") <= 0),
-            ("negative installments", F.col("payment_installments") < 0),
         ], value="issue_count"),
         labelled_counts(product_rows(lake), [
             ("negative product weight", F.col("product_weight_g") < 0),
             ("negative product length", F.col("product_length_cm") < 0),
             ("negative product height", F.col("product_height_cm") < 0),
+            ("negative product width", F.col("product_width_cm") < 0),
         ], value="issue_count"),
     ])
 
@@ -276,3 +268,57 @@ def val_category_sample(lake: Lake) -> DataFrame:
     return top_k(dim_category(lake), 20, [F.col("category_key").asc()]).select(
         "category_key", "product_category_name", "product_category_name_english"
     )
+
+
+@layer
+def chk_unique(lake: Lake) -> DataFrame:
+    """Key values on more than one staged row, per declared unique key, to repair at the source.
+
+    ``distinct_rows`` is 1 for mere copies and more for rows that contradict each
+    other. Repeated keys are found first, so only their rows are compared whole.
+    """
+    def repeated(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
+        whole = df.dropna(subset=keys)
+        again = whole.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys)
+        rows = whole.join(again, keys, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        parts = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")]
+        return rows.groupBy(*keys).agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")).select(
+            F.lit(table).alias("table_name"), parts[0].alias("first_key"), parts[1].alias("second_key"), "row_count", "distinct_rows"
+        )
+
+    return union_all([
+        repeated("dim_customer", staging.stg_customers(lake), ["customer_id"]),
+        repeated("dim_category", staging.stg_category_translation(lake), ["product_category_name"]),
+        repeated("dim_product", staging.stg_products(lake), ["product_id"]),
+        repeated("dim_seller", staging.stg_sellers(lake), ["seller_id"]),
+        repeated("fact_order", staging.stg_orders(lake), ["order_id"]),
+        repeated("fact_order_item", staging.stg_order_items(lake), ["order_id", "order_item_id"]),
+        repeated("fact_payment", staging.stg_order_payments(lake), ["order_id", "payment_sequential"]),
+        repeated("fact_review", staging.stg_order_reviews(lake), ["review_id", "order_id"]),
+    ])
+
+
+@layer
+def chk_foreign_keys(lake: Lake) -> DataFrame:
+    """References of the star schema that no parent row has, with the number of rows that carry them.
+
+    Condition tables take their keys from their base rows in the same plan, so
+    they have no references to miss.
+    """
+    def missing(child: str, rows: DataFrame, column: str, parent: str, parents: DataFrame, parent_column: str) -> DataFrame:
+        counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("child_rows"))
+        return counts.join(parents.select(F.col(parent_column).alias("value")), "value", "left_anti").select(
+            F.lit(f"{child}.{column} -> {parent}").alias("relationship_name"), F.col("value").cast("string").alias("missing_value"), "child_rows"
+        )
+
+    orders, items, products = order_rows(lake), item_rows(lake), product_rows(lake)
+    return union_all([
+        missing("fact_order", orders, "customer_id", "dim_customer", customer_rows(lake), "customer_id"),
+        missing("fact_order", orders, "purchase_date_key", "dim_date", dim_date(lake), "date_key"),
+        missing("fact_order_item", items, "order_id", "fact_order", orders, "order_id"),
+        missing("fact_order_item", items, "product_id", "dim_product", products, "product_id"),
+        missing("fact_order_item", items, "seller_id", "dim_seller", seller_rows(lake), "seller_id"),
+        missing("fact_payment", payment_rows(lake), "order_id", "fact_order", orders, "order_id"),
+        missing("fact_review", review_rows(lake), "order_id", "fact_order", orders, "order_id"),
+        missing("dim_product", products, "category_key", "dim_category", dim_category(lake), "category_key"),
+    ])

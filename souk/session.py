@@ -36,6 +36,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="souk-checkpoint-")
     if sc is not None:
         sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
     return configured
 
 

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, RATIO, clean_text, parse_stamp_text
+from souk.functions.columns import MONEY, clean_text, mean, parse_stamp_text
+from souk.operators.storage import input_fingerprint
 from souk.session import warehouse_root
 from souk.sources.raw import RAW_SCHEMAS, is_directory, raw_path
 
@@ -52,6 +53,16 @@ def _stream(spark: SparkSession, base: str, table: str, max_files: int | None =
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base.rstrip("/"))
 
 
+def _stream_root(spark: SparkSession, base: str, table: str, name: str) -> str:
+    """The folder of a job's checkpoint and result.
+
+    A folder of files keeps one. A single file that is replaced is a new source, so
+    its size and modification time are part of the folder's name.
+    """
+    path, root = raw_path(base, table), f"{warehouse_root(spark, base)}/streams/{name}"
+    return root if is_directory(spark, path) else f"{root}-{input_fingerprint(spark.read.parquet(path))[:16]}"
+
+
 def lateness_counts(orders: DataFrame) -> DataFrame:
     """Monthly order, delivered and late counts over a (streaming or batch) frame of raw orders."""
     o = orders.select(
@@ -80,19 +91,19 @@ def review_day_counts(reviews: DataFrame) -> DataFrame:
     return once.groupBy("review_date").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count(F.when(valid, 1)).alias("scored_count"),
-        F.avg(F.when(valid, F.col("review_score").cast(MONEY))).cast(RATIO).cast(MONEY).alias("average_score"),
+        mean(F.when(valid, F.col("review_score").cast(MONEY))).alias("average_score"),
     )
 
 
 def delivery_lateness_stream(spark: SparkSession, base: str) -> DataFrame:
     """Monthly delivery lateness kept current from the order stream; the current result table."""
-    root = f"{warehouse_root(spark, base)}/streams/delivery_lateness"
+    root = _stream_root(spark, base, "shop_orders", "delivery_lateness")
     agg = lateness_counts(_stream(spark, base, "shop_orders"))
     return _run_to_table(agg, f"{root}/result", f"{root}/checkpoint")
 
 
 def review_score_stream(spark: SparkSession, base: str) -> DataFrame:
     """Daily review counts and scores kept current from the review stream; the current result table."""
-    root = f"{warehouse_root(spark, base)}/streams/review_scores"
+    root = _stream_root(spark, base, "order_reviews", "review_scores")
     agg = review_day_counts(_stream(spark, base, "order_reviews"))
     return _run_to_table(agg, f"{root}/result", f"{root}/checkpoint")

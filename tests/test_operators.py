@@ -118,15 +118,3 @@ def test_with_total_attaches_the_column_sum_to_every_row(spark):
     assert got == [("a", 2, 5), ("b", 3, 5), ("c", None, 5)]
     assert with_total(df.where("v > 100"), "v", "t").count() == 0
 
-
-def test_surrogate_key_bucket_count_follows_the_session_setting(spark):
-    rows = [(f"k{i:04d}",) for i in range(500)]
-    df = spark.createDataFrame(rows, "k string")
-    spark.conf.set("souk.key.buckets", "7")
-    try:
-        keyed = with_surrogate_key(df, "sk", ["k"]).withColumn("b", key_bucket(["k"], 7)).orderBy("sk").collect()
-    finally:
-        spark.conf.unset("souk.key.buckets")
-    assert [r["sk"] for r in keyed] == list(range(1, 501))
-    order = [(r["b"], r["k"]) for r in keyed]
-    assert order == sorted(order) and max(r["b"] for r in keyed) <= 6
