@@ -6,6 +6,8 @@ code generation; none needs Python at run time.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,8 +113,9 @@ def mean_of(total: Column, n: Column, kind: T.DecimalType) -> Column:
     whole = T.DecimalType(38, 0)
     divisor = (n * 2).cast(whole)
     doubled = (F.abs(total) * F.lit(2 * unit)).cast(whole) + n
-    units = (doubled - doubled % divisor) / divisor
-    return F.when(n > 0, F.signum(total).cast("int") * units.cast(T.DecimalType(26, 0)) / F.lit(unit)).cast(kind)
+    units = ((doubled - doubled % divisor) / divisor).cast(T.DecimalType(28, 0))
+    size = units * F.lit(Decimal(1).scaleb(-kind.scale))
+    return F.when(n > 0, F.when(total < 0, -size).otherwise(size)).cast(kind)
 
 
 def mean(c: str | Column, kind: T.DecimalType = MONEY) -> Column:

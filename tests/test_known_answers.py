@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from souk.functions.columns import mean, to_money
+from souk.functions.columns import COORD, mean, to_money
 from souk.plans import conditions, eda, explore, perf, star, star_checks, validation
 from souk.plans.lake import Lake
 from souk.session import warehouse_root
@@ -115,6 +115,8 @@ def test_missing_parents_are_listed(lake):
 def test_means_are_rounded_once(spark):
     scores = spark.range(10201).select(F.when(F.col("id") < 51, 4).otherwise(3).cast("decimal(18,2)").alias("v"))
     assert scores.agg(mean("v")).first()[0] == Decimal("3.00")  # 3.0049995
+    places = spark.sql("SELECT cast(v AS decimal(12,8)) AS v FROM VALUES (-31.49446150), (-31.49446151) AS t(v)")
+    assert places.agg(mean("v", COORD)).first()[0] == Decimal("-31.49446151")  # half away from zero
     signs = spark.sql("SELECT cast(v AS decimal(18,2)) AS v, g FROM VALUES (-0.01, 1), (0.00, 1), (0.01, 2), (0.02, 2), (NULL, 3) AS t(v, g)")
     assert {r["g"]: r["m"] for r in signs.groupBy("g").agg(mean("v").alias("m")).collect()} == {1: Decimal("-0.01"), 2: Decimal("0.02"), 3: None}
 
