@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,10 @@ def beside(*one_row: DataFrame) -> DataFrame:
 def with_total(df: DataFrame, value: str, total: str) -> DataFrame:
     """``df`` with the sum of ``value`` over all its rows attached to every row as ``total``.
 
-    The sum is a global aggregate (partial per task, one merge) broadcast as a
-    single row, so no window gathers the rows into one partition.
+    ``df`` must be grouped by a column with few values, such as a status or a
+    state: a window over those rows costs less than planning their input again.
     """
-    return df.crossJoin(F.broadcast(df.agg(F.sum(value).alias(total))))
+    return df.withColumn(total, F.sum(value).over(Window.partitionBy(F.lit(0))))
 
 
 def _sql_str(s: str) -> str:

@@ -22,11 +22,7 @@ from souk.plans.views import (
 
 
 def _share_of_total(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Each row's share of the column total, as a percentage.
-
-    The total is a one-row aggregate broadcast to every row, so no window has to
-    gather all rows into one partition.
-    """
+    """Each row's share of the column total, as a percentage, for grouped rows of a column with few values."""
     return with_total(df, value, "__total").withColumn(out, pct(F.col(value), F.col("__total"))).drop("__total")
 
 

@@ -18,8 +18,8 @@ from souk.functions.columns import (
 from souk.operators.profile import key_profile, row_counts, union_all
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
-    dim_customer, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
-    fact_review, item_rows, order_rows, payment_rows,
+    customer_rows, dim_customer, dim_product, dim_seller, fact_order, fact_order_item, fact_payment, fact_review, item_rows,
+    named_product_rows, order_rows, payment_rows, review_rows, seller_rows,
 )
 
 
@@ -72,6 +72,11 @@ def item_condition_columns() -> list[Column]:
     ]
 
 
+@layer
+def item_condition_rows(lake: Lake) -> DataFrame:
+    return item_rows(lake).select("*", *item_condition_columns())
+
+
 @layer
 def cond_order_item(lake: Lake) -> DataFrame:
     """Per item: price band, freight band, freight-to-price ratio and presence flags."""
@@ -236,15 +241,43 @@ def cond_payment_band_dist(lake: Lake) -> DataFrame:
     )
 
 
+@layer
+def review_condition_rows(lake: Lake) -> DataFrame:
+    return review_rows(lake).select("*", *review_condition_columns())
+
+
+@layer
+def customer_condition_rows(lake: Lake) -> DataFrame:
+    return _customer_conditions(customer_rows(lake).select("customer_id"), customer_activity(lake))
+
+
+@layer
+def seller_condition_rows(lake: Lake) -> DataFrame:
+    return _seller_conditions(seller_rows(lake).select("seller_id"), seller_activity(lake))
+
+
+@layer
+def product_condition_rows(lake: Lake) -> DataFrame:
+    return named_product_rows(lake).select("*", *product_condition_columns())
+
+
+UNKEYED = {
+    "cond_order": order_condition_rows, "cond_order_item": item_condition_rows, "cond_customer": customer_condition_rows,
+    "cond_seller": seller_condition_rows, "cond_product": product_condition_rows, "cond_payment": payment_condition_rows,
+    "cond_review": review_condition_rows,
+}
+
+
+def condition_content(lake: Lake, table: str) -> DataFrame:
+    """A condition table for reports that read no surrogate key: as written, or else planned on rows without keys."""
+    written = lake.written(table)
+    return UNKEYED[table](lake) if written is None else written
+
+
 @layer
 def cond_row_counts(lake: Lake) -> DataFrame:
     """Rows of each of the seven condition tables."""
-    return row_counts([
-        ("cond_order", cond_order(lake)), ("cond_order_item", cond_order_item(lake)),
-        ("cond_customer", cond_customer(lake)), ("cond_seller", cond_seller(lake)),
-        ("cond_product", cond_product(lake)), ("cond_payment", cond_payment(lake)),
-        ("cond_review", cond_review(lake)),
-    ])
+    return row_counts([(table, condition_content(lake, table)) for table in UNKEYED])
 
 
 @layer
@@ -263,7 +296,7 @@ def cond_item_band_dist(lake: Lake) -> DataFrame:
     computed on the rows themselves instead of joining conditions back to the
     fact on its key.
     """
-    return item_rows(lake).select("price", *item_condition_columns()).groupBy("item_value_band").agg(
+    return item_condition_rows(lake).groupBy("item_value_band").agg(
         F.count(F.lit(1)).alias("item_count"), money_sum("price").alias("item_value")
     )
 
@@ -271,7 +304,7 @@ def cond_item_band_dist(lake: Lake) -> DataFrame:
 @layer
 def cond_review_band_dist(lake: Lake) -> DataFrame:
     """Reviews per sentiment band."""
-    return cond_review(lake).groupBy("review_band").agg(F.count(F.lit(1)).alias("review_count"))
+    return condition_content(lake, "cond_review").groupBy("review_band").agg(F.count(F.lit(1)).alias("review_count"))
 
 
 @layer
@@ -283,11 +316,11 @@ def cond_grain_checks(lake: Lake) -> DataFrame:
         )
 
     return union_all([
-        grain("cond_order grain", cond_order(lake), ["order_id"]),
-        grain("cond_order_item grain", cond_order_item(lake), ["order_id", "order_item_id"]),
-        grain("cond_customer grain", cond_customer(lake), ["customer_id"]),
-        grain("cond_seller grain", cond_seller(lake), ["seller_id"]),
-        grain("cond_product grain", cond_product(lake), ["product_id"]),
+        grain("cond_order grain", condition_content(lake, "cond_order"), ["order_id"]),
+        grain("cond_order_item grain", condition_content(lake, "cond_order_item"), ["order_id", "order_item_id"]),
+        grain("cond_customer grain", condition_content(lake, "cond_customer"), ["customer_id"]),
+        grain("cond_seller grain", condition_content(lake, "cond_seller"), ["seller_id"]),
+        grain("cond_product grain", condition_content(lake, "cond_product"), ["product_id"]),
         grain("cond_payment grain", cond_payment(lake), ["order_id", "payment_key"]),
-        grain("cond_review grain", cond_review(lake), ["review_id", "order_id"]),
+        grain("cond_review grain", condition_content(lake, "cond_review"), ["review_id", "order_id"]),
     ])

@@ -30,7 +30,7 @@ def cents_sum(c: str | Column) -> Column:
 
 
 def share(df: DataFrame, value: str, out: str, scale: T.DecimalType = PCT) -> DataFrame:
-    """Each row's percentage of the column total; the total is a one-row broadcast aggregate."""
+    """Each row's percentage of the column total; for grouped rows of a column with few values."""
     return with_total(df, value, "__total").withColumn(out, pct(F.col(value), F.col("__total")).cast(scale)).drop(
         "__total"
     )

@@ -22,6 +22,7 @@ class Lake:
         self.spark = spark
         self.base = base.rstrip("/")
         self._memo: dict[str, DataFrame] = {}
+        self._written: set[str] = set()
 
     def raw(self, name: str) -> DataFrame:
         key = f"raw:{name}"
@@ -32,6 +33,11 @@ class Lake:
     def pin(self, name: str, df: DataFrame) -> None:
         """Serve ``name`` from ``df`` from now on (used after a layer is written)."""
         self._memo[name] = df
+        self._written.add(name)
+
+    def written(self, name: str) -> DataFrame | None:
+        """The table ``name`` if it has been written and pinned."""
+        return self._memo[name] if name in self._written else None
 
     def derive(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:

@@ -109,6 +109,14 @@ def product_rows(lake: Lake) -> DataFrame:
     )
 
 
+@layer
+def named_product_rows(lake: Lake) -> DataFrame:
+    """Staged products with a non-null id and their English category name, without any surrogate key."""
+    p = stg_products(lake).where(F.col("product_id").isNotNull())
+    names = category_rows(lake).select("product_category_name", "product_category_name_english")
+    return p.join(names, "product_category_name", "left")
+
+
 @layer
 def product_keys(lake: Lake) -> DataFrame:
     """Staged products with a non-null id and their surrogate key.
@@ -134,16 +142,21 @@ def key_lookup(dim: DataFrame, business: str, key: str) -> DataFrame:
 
 
 @layer
-def dim_geolocation(lake: Lake) -> DataFrame:
+def geolocation_rows(lake: Lake) -> DataFrame:
     """One row per zip prefix: maximum city and state, average coordinates (DECIMAL(12,8))."""
     g = stg_geolocation(lake).where(F.col("geolocation_zip_code_prefix").isNotNull())
-    rows = g.groupBy("geolocation_zip_code_prefix").agg(
+    return g.groupBy("geolocation_zip_code_prefix").agg(
         F.max("geolocation_city").alias("geolocation_city"),
         F.max("geolocation_state").alias("geolocation_state"),
         mean("geolocation_lat", COORD).alias("avg_latitude"),
         mean("geolocation_lng", COORD).alias("avg_longitude"),
     )
-    return with_surrogate_key(rows, "geolocation_key", ["geolocation_zip_code_prefix"]).select(
+
+
+@layer
+def dim_geolocation(lake: Lake) -> DataFrame:
+    """Geolocation dimension: one row per zip prefix, with a surrogate key."""
+    return with_surrogate_key(geolocation_rows(lake), "geolocation_key", ["geolocation_zip_code_prefix"]).select(
         "geolocation_key", "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state", "avg_latitude", "avg_longitude"
     )
 
@@ -246,3 +259,18 @@ def review_rows(lake: Lake) -> DataFrame:
 def fact_review(lake: Lake) -> DataFrame:
     """Review fact with a surrogate key."""
     return with_surrogate_key(review_rows(lake), "review_key", ["review_id", "order_id"])
+
+
+# ---------------------------------------------------------------- tables without their keys
+
+UNKEYED = {
+    "dim_customer": customer_rows, "dim_category": category_rows, "dim_product": named_product_rows, "dim_seller": seller_rows,
+    "dim_geolocation": geolocation_rows, "dim_date": dim_date, "fact_order": order_rows, "fact_order_item": item_rows,
+    "fact_payment": payment_rows, "fact_review": review_rows,
+}
+
+
+def star_content(lake: Lake, table: str) -> DataFrame:
+    """A star table for reports that read no surrogate key: as written, or else its rows before they are numbered."""
+    written = lake.written(table)
+    return UNKEYED[table](lake) if written is None else written

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import money_sum
+from souk.operators.keys import key_bucket
 from souk.operators.profile import beside, labelled_counts, row_counts, union_all
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
-from souk.plans.star import (
-    dim_category, dim_customer, dim_date, dim_geolocation, dim_product, dim_seller, fact_order, fact_order_item,
-    fact_payment, fact_review,
-)
+from souk.plans.staging import stg_products
+from souk.plans.star import UNKEYED, customer_rows, fact_order, fact_order_item, item_rows, order_rows, seller_rows, star_content
 
 SAMPLE_ROWS = 20
 
@@ -24,13 +23,7 @@ SAMPLE_ROWS = 20
 @layer
 def star_row_counts(lake: Lake) -> DataFrame:
     """Rows of each dimension and fact table."""
-    return row_counts([
-        ("dim_customer", dim_customer(lake)), ("dim_category", dim_category(lake)),
-        ("dim_product", dim_product(lake)), ("dim_seller", dim_seller(lake)),
-        ("dim_geolocation", dim_geolocation(lake)), ("dim_date", dim_date(lake)),
-        ("fact_order", fact_order(lake)), ("fact_order_item", fact_order_item(lake)),
-        ("fact_payment", fact_payment(lake)), ("fact_review", fact_review(lake)),
-    ])
+    return row_counts([(table, star_content(lake, table)) for table in UNKEYED])
 
 
 def _duplicate_groups(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,10 +37,10 @@ def _duplicate_groups(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
 def star_duplicate_grain(lake: Lake) -> DataFrame:
     """Key groups holding more than one row, per declared fact grain; every value should be 0."""
     return union_all([
-        _duplicate_groups("fact_order_duplicate_order_id", fact_order(lake), ["order_id"]),
-        _duplicate_groups("fact_order_item_duplicate_grain", fact_order_item(lake), ["order_id", "order_item_id"]),
-        _duplicate_groups("fact_payment_duplicate_grain", fact_payment(lake), ["order_id", "payment_sequential"]),
-        _duplicate_groups("fact_review_duplicate_grain", fact_review(lake), ["review_id", "order_id"]),
+        _duplicate_groups("fact_order_duplicate_order_id", star_content(lake, "fact_order"), ["order_id"]),
+        _duplicate_groups("fact_order_item_duplicate_grain", star_content(lake, "fact_order_item"), ["order_id", "order_item_id"]),
+        _duplicate_groups("fact_payment_duplicate_grain", star_content(lake, "fact_payment"), ["order_id", "payment_sequential"]),
+        _duplicate_groups("fact_review_duplicate_grain", star_content(lake, "fact_review"), ["review_id", "order_id"]),
     ])
 
 
@@ -72,11 +65,11 @@ def star_safe_revenue(lake: Lake) -> DataFrame:
     Items and payments are aggregated separately and only the two one-row
     totals are combined, so neither fact is multiplied by the other.
     """
-    items = fact_order_item(lake).agg(
+    items = star_content(lake, "fact_order_item").agg(
         money_sum("price").alias("item_price_total"), money_sum("freight_value").alias("freight_total"),
         money_sum("item_gross_value").alias("item_gross_total"),
     )
-    pays = fact_payment(lake).agg(money_sum("payment_value").alias("payment_total"))
+    pays = star_content(lake, "fact_payment").agg(money_sum("payment_value").alias("payment_total"))
     return beside(items, pays)
 
 
@@ -109,12 +102,6 @@ def chk_varchar_limits(lake: Lake) -> DataFrame:
 
     One aggregate per table counts every limit of that table in a single scan.
     """
-    builders = {
-        "dim_customer": dim_customer, "dim_category": dim_category, "dim_product": dim_product,
-        "dim_seller": dim_seller, "dim_geolocation": dim_geolocation, "dim_date": dim_date,
-        "fact_order": fact_order, "fact_order_item": fact_order_item, "fact_payment": fact_payment,
-        "fact_review": fact_review,
-    }
     parts = []
     for table, columns in DECLARED_COLUMNS.items():
         checks = []
@@ -123,7 +110,7 @@ def chk_varchar_limits(lake: Lake) -> DataFrame:
                 checks.append((f"{table}.{column} longer than {max_length}", F.char_length(column) > max_length))
             if not_null:
                 checks.append((f"{table}.{column} NULL", F.col(column).isNull()))
-        parts.append(labelled_counts(builders[table](lake), checks))
+        parts.append(labelled_counts(star_content(lake, table), checks))
     return union_all(parts)
 
 
@@ -138,32 +125,33 @@ def star_sample(lake: Lake) -> DataFrame:
     """The twenty most recent order lines across the star: date, customer, category, seller and item values.
 
     Every order contributes at least one line, so the twenty most recent lines
-    belong to the twenty most recent orders. Those are ranked first; the items
-    are cut to theirs by a semi-join, the lines ranked again, and only then are
-    the twenty lines given their dimensions, each dimension cut to the keys the
-    lines use. No join sees more than the items of twenty orders.
+    belong to the twenty most recent orders. Those are ranked first, the items
+    are cut to theirs and ranked again, and only the twenty lines are given
+    attributes, looked up by business id. Ties go by the order of the surrogate
+    keys, which follows from the ids alone, so no table has to be numbered.
     """
-    order = [F.col("order_purchase_timestamp").desc_nulls_last(), F.col("order_key").asc()]
-    recent = top_k(fact_order(lake), SAMPLE_ROWS, order).select(
-        "order_key", "order_id", "order_purchase_timestamp", "purchase_date_key", "customer_key"
-    )
-    items = _matching(fact_order_item(lake).select(
-        "order_id", "order_item_key", "product_key", "seller_key", "price", "freight_value", "item_gross_value"
-    ), "order_id", recent)
+    latest = [F.col("order_purchase_timestamp").desc_nulls_last(), key_bucket(["order_id"]), F.col("order_id")]
+    recent = top_k(order_rows(lake), SAMPLE_ROWS, latest).select("order_id", "customer_id", "order_purchase_timestamp")
+    items = _matching(item_rows(lake), "order_id", recent).withColumn("item_bucket", key_bucket(["order_id", "order_item_id"]))
+    rest = [c for c in item_rows(lake).columns if c not in ("order_id", "order_item_id")]
     lines = top_k(recent.join(items, "order_id", "left"), SAMPLE_ROWS,
-                  [*order, F.col("order_item_key").asc_nulls_first()])
-    dates = dim_date(lake).select(F.col("date_key").alias("purchase_date_key"), "full_date", "calendar_year",
-                                  "calendar_month")
-    customers = dim_customer(lake).select("customer_key", "customer_city", "customer_state")
-    products = dim_product(lake).select("product_key", "product_category_name_english")
-    sellers = dim_seller(lake).select("seller_key", "seller_city", "seller_state")
+                  [*latest, *[F.col(c).asc_nulls_first() for c in ("item_bucket", "order_item_id", *rest)]])
+    customers = customer_rows(lake).select("customer_id", "customer_city", "customer_state")
+    sellers = seller_rows(lake).select("seller_id", "seller_city", "seller_state")
+    products = _matching(stg_products(lake), "product_id", lines)
+    # of repeated products the one with the lowest key
+    products = products.groupBy("product_id").agg(F.min(F.struct(*[c for c in products.columns if c != "product_id"])).alias("first"))
+    products = products.select("product_id", "first.product_category_name")
+    names = star_content(lake, "dim_category").select("product_category_name", "product_category_name_english")
+    day = F.to_date("order_purchase_timestamp")
     full = (
-        lines.join(_matching(dates, "purchase_date_key", lines), "purchase_date_key", "left")
-        .join(_matching(customers, "customer_key", lines), "customer_key", "left")
-        .join(_matching(products, "product_key", lines), "product_key", "left")
-        .join(_matching(sellers, "seller_key", lines), "seller_key", "left")
+        lines.join(_matching(customers, "customer_id", lines), "customer_id", "left")
+        .join(products, "product_id", "left")
+        .join(names, "product_category_name", "left")
+        .join(_matching(sellers, "seller_id", lines), "seller_id", "left")
     )
     return full.select(
-        "order_id", "full_date", "calendar_year", "calendar_month", "customer_city", "customer_state",
-        "product_category_name_english", "seller_city", "seller_state", "price", "freight_value", "item_gross_value",
+        "order_id", day.alias("full_date"), F.year(day).alias("calendar_year"), F.month(day).alias("calendar_month"),
+        "customer_city", "customer_state", "product_category_name_english", "seller_city", "seller_state", "price",
+        "freight_value", "item_gross_value",
     )

@@ -14,11 +14,11 @@ from souk.operators.profile import beside, key_profile, labelled_counts, orphan_
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
-    customer_rows, dim_category, dim_customer, dim_date, dim_geolocation, dim_product, dim_seller, fact_order, fact_order_item, fact_payment,
-    fact_review, item_rows, order_rows, payment_rows, product_rows, review_rows, seller_rows,
+    customer_rows, dim_category, dim_customer, dim_date, dim_product, dim_seller, fact_order, fact_order_item, item_rows, order_rows,
+    payment_rows, product_rows, review_rows, seller_rows, star_content,
 )
 from souk.plans import conditions as cond
-from souk.plans import staging
+from souk.plans import staging, star
 
 
 @layer
@@ -71,21 +71,18 @@ def val_grain(lake: Lake) -> DataFrame:
 @layer
 def val_condition_coverage(lake: Lake) -> DataFrame:
     """Base rows against condition rows for each condition table."""
-    pairs = [
-        ("fact_order -> cond_order", fact_order(lake), cond.cond_order(lake)),
-        ("fact_order_item -> cond_order_item", fact_order_item(lake), cond.cond_order_item(lake)),
-        ("dim_customer -> cond_customer", dim_customer(lake), cond.cond_customer(lake)),
-        ("dim_seller -> cond_seller", dim_seller(lake), cond.cond_seller(lake)),
-        ("dim_product -> cond_product", dim_product(lake), cond.cond_product(lake)),
-        ("fact_payment -> cond_payment", fact_payment(lake), cond.cond_payment(lake)),
-        ("fact_review -> cond_review", fact_review(lake), cond.cond_review(lake)),
-    ]
+    pairs = [(base, base.replace("fact_", "cond_").replace("dim_", "cond_")) for base in (
+        "fact_order", "fact_order_item", "dim_customer", "dim_seller", "dim_product", "fact_payment", "fact_review",
+    )]
     return union_all(
-        beside(base.agg(F.count(F.lit(1)).alias("base_rows")), c.agg(F.count(F.lit(1)).alias("condition_rows"))).select(
-            F.lit(name).alias("relationship_name"), "base_rows", "condition_rows",
+        beside(
+            star_content(lake, base).agg(F.count(F.lit(1)).alias("base_rows")),
+            cond.condition_content(lake, condition).agg(F.count(F.lit(1)).alias("condition_rows")),
+        ).select(
+            F.lit(f"{base} -> {condition}").alias("relationship_name"), "base_rows", "condition_rows",
             (F.col("base_rows") - F.col("condition_rows")).alias("row_difference"),
         )
-        for name, base, c in pairs
+        for base, condition in pairs
     )
 
 
@@ -198,7 +195,7 @@ def val_view_recon_items(lake: Lake) -> DataFrame:
     from souk.plans.views import vw_order_item_report
 
     checks = [("price_total", "price"), ("freight_total", "freight_value"), ("gross_total", "item_gross_value")]
-    return _reconcile(fact_order_item(lake), vw_order_item_report(lake), checks)
+    return _reconcile(star_content(lake, "fact_order_item"), vw_order_item_report(lake), checks)
 
 
 @layer
@@ -207,7 +204,7 @@ def val_view_recon_payments(lake: Lake) -> DataFrame:
     from souk.plans.views import vw_payment_report
 
     checks = [("payment_value_total", "payment_value"), ("installments_total", "payment_installments")]
-    return _reconcile(fact_payment(lake), vw_payment_report(lake), checks)
+    return _reconcile(star_content(lake, "fact_payment"), vw_payment_report(lake), checks)
 
 
 @layer
@@ -215,21 +212,15 @@ def val_view_recon_reviews(lake: Lake) -> DataFrame:
     """Review fact against the review report: row counts must agree."""
     from souk.plans.views import vw_review_report
 
-    return _reconcile(fact_review(lake), vw_review_report(lake), [])
+    return _reconcile(star_content(lake, "fact_review"), vw_review_report(lake), [])
 
 
 @layer
 def val_row_counts(lake: Lake) -> DataFrame:
     """Rows of the ten star tables and seven condition tables."""
     return row_counts([
-        ("fact_order", fact_order(lake)), ("fact_order_item", fact_order_item(lake)),
-        ("fact_payment", fact_payment(lake)), ("fact_review", fact_review(lake)),
-        ("dim_customer", dim_customer(lake)), ("dim_product", dim_product(lake)), ("dim_seller", dim_seller(lake)),
-        ("dim_geolocation", dim_geolocation(lake)), ("dim_date", dim_date(lake)), ("dim_category", dim_category(lake)),
-        ("cond_order", cond.cond_order(lake)), ("cond_order_item", cond.cond_order_item(lake)),
-        ("cond_customer", cond.cond_customer(lake)), ("cond_seller", cond.cond_seller(lake)),
-        ("cond_product", cond.cond_product(lake)), ("cond_payment", cond.cond_payment(lake)),
-        ("cond_review", cond.cond_review(lake)),
+        *[(table, star_content(lake, table)) for table in star.UNKEYED],
+        *[(table, cond.condition_content(lake, table)) for table in cond.UNKEYED],
     ], label="object_name")
 
 
@@ -239,14 +230,14 @@ def val_flag_domain(lake: Lake) -> DataFrame:
     def bad(c: str) -> Column:
         return ~F.col(c).isin(0, 1)
 
-    orders = labelled_counts(cond.cond_order(lake), [
+    orders = labelled_counts(cond.condition_content(lake, "cond_order"), [
         ("cond_order.is_delivered", bad("is_delivered")), ("cond_order.is_cancelled", bad("is_cancelled")),
         ("cond_order.is_delivery_late", bad("is_delivery_late")),
     ], label="column_name", value="invalid_rows")
-    pays = labelled_counts(cond.cond_payment(lake), [
+    pays = labelled_counts(cond.condition_content(lake, "cond_payment"), [
         ("cond_payment.is_high_installment", bad("is_high_installment")),
     ], label="column_name", value="invalid_rows")
-    revs = labelled_counts(cond.cond_review(lake), [
+    revs = labelled_counts(cond.condition_content(lake, "cond_review"), [
         ("cond_review.has_comment_message", bad("has_comment_message")),
     ], label="column_name", value="invalid_rows")
     return union_all([orders, pays, revs])
