@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # a broadcast filter never has more blocks: 16 MB. A longer list makes it pass more, which the exact join removes.
 MAX_BLOCKS = 1 << 20
 ENTRIES_PER_BLOCK = 4
+# lists up to this size go to every task whole; a longer one is shuffled, with each entry in SPREAD places so that one which many URLs match is shared
+BROADCAST_BYTES = 64 << 20
+SPREAD = 16
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -36,7 +39,7 @@ def _bits(entry: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({entry}, 'bits'), {6 * i}) & 63 AS int))" for i in range(4))).alias("bits")
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", default: str = "allow", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """`pages` with host, path, rule and verdict.
 
     `listed` has host, path and verdict. An entry fits its host and all subdomains if the URL's path starts with the entry's; the
@@ -48,7 +51,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", def
         F.size(F.split("host", r"\.")).alias("labels"),
     ).dropDuplicates(["entry"])
     # numbers that tell which parts of a URL to look up: no more path lengths than the longest listed path has characters
-    shape = entries.agg(F.count("*").alias("entries"), F.max("labels").alias("labels"), F.sort_array(F.collect_set("path_length")).alias("lengths")).first()
+    shape = entries.agg(
+        F.count("*").alias("entries"), F.max("labels").alias("labels"), F.sort_array(F.collect_set("path_length")).alias("lengths"),
+        F.sum(F.octet_length("entry") + 64).alias("bytes"),
+    ).first()
     blocks = min(MAX_BLOCKS, max(1, shape["entries"] // ENTRIES_PER_BLOCK))
     bloom = entries.select(_block("entry", blocks), _bits("entry")).groupBy("block").agg(F.bit_or("bits").alias("word"))
 
@@ -60,7 +66,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_column: str = "url", def
         f"explode(transform(sequence(1, least(size(parts), {max(labels, 1)})), n -> array_join(slice(parts, -n, n), '.'))) AS domain",
     ).selectExpr("host", "path", f"explode(transform(filter(array({lengths}), n -> n <= length(path)), n -> concat(domain, left(path, n)))) AS entry")
     possible = lookups.select("host", "path", "entry", _block("entry", blocks), _bits("entry")).join(F.broadcast(bloom), "block").where("word & bits = bits")
-    fitting = possible.join(entries.hint("shuffle_hash"), "entry")
+    if (shape["bytes"] or 0) <= broadcast_bytes:
+        fitting = possible.join(F.broadcast(entries), "entry")
+    else:
+        spread = entries.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        place = F.pmod(F.xxhash64("host", "path"), F.lit(SPREAD)).cast("int")
+        fitting = possible.withColumn("place", place).join(spread.hint("shuffle_hash"), ["entry", "place"])
     rules = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("entry"), "host_length", F.col("entry").alias("rule"), F.col("entry_verdict").alias("verdict"))).alias("best"))
     judged = parsed.join(rules, ["host", "path"], "left")
     return judged.select(*(F.col(f"`{c}`") for c in kept), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

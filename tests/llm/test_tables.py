@@ -37,8 +37,10 @@ def test_verdicts_match_a_check_of_every_rule(spark):
 def test_many_rules_with_false_positives_of_the_filter(spark):
     rules = spark.range(20_000).selectExpr("concat('h', id * 2, '.example') AS host", "'/' AS path", "'block' AS verdict")
     pages = spark.range(20_000).selectExpr("id", "concat('http://a.h', id, '.example/x') AS url")
-    found = judge_urls(pages, rules)
-    assert found.where("(verdict = 'block') <> (id % 2 = 0)").count() == 0
+    for broadcast_bytes in (1 << 26, 0):
+        found = judge_urls(pages, rules, broadcast_bytes=broadcast_bytes)
+        assert found.count() == 20_000
+        assert found.where("(verdict = 'block') <> (id % 2 = 0)").count() == 0
 
 
 def test_shards_are_even_gapless_and_reproducible(spark):
