@@ -2,8 +2,8 @@
 
 Tables are written with ``overwrite``, so rewriting a table replaces it whole
 and a job that is stopped and started again never appends to an earlier run.
-File facts (sizes, counts) come from Spark's hidden ``_metadata`` column, so
-they work on any file system Spark reads.
+File facts (sizes, counts) come from Spark's own file listing, so they work on
+any file system Spark reads.
 """
 
 from __future__ import annotations
@@ -45,29 +45,33 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], max_records_p
     return df.sparkSession.read.parquet(path)
 
 
-def file_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, data files and their total size in megabytes for a file-based table."""
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    sizes = files.agg(F.count(F.lit(1)).alias("file_count"), F.sum("s").alias("bytes"))
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"))
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per Parquet file at ``path`` with its name, length and modification time; no contents are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return files.load(path).select("path", "length", "modificationTime")
+
+
+def file_profile(spark: SparkSession, path: str, table_name: str) -> DataFrame:
+    """Rows, data files and their total size in megabytes for the Parquet table at ``path``."""
+    sizes = data_files(spark, path).agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("bytes"))
+    rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
     return beside(rows, sizes).select(
         F.lit(table_name).alias("table_name"), "row_count", "file_count",
         (F.coalesce(F.col("bytes"), F.lit(0)) / F.lit(1024 * 1024)).cast(T.DecimalType(18, 2)).alias("total_size_mb"),
     )
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A text naming the files behind ``df`` with their sizes and modification times.
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file at ``path`` is added, removed or replaced.
 
-    It is computed by Spark from ``_metadata`` and brought back as one short
-    string (one entry per file, never per row).
+    Names, sizes and modification times are hashed file by file and combined
+    where they are, so no list of files is gathered.
     """
-    files = df.select(
-        F.concat_ws("|", "_metadata.file_path", F.col("_metadata.file_size").cast("string"),
-                    F.col("_metadata.file_modification_time").cast("string")).alias("f")
-    ).distinct()
-    row = files.agg(F.sha2(F.concat_ws(";", F.array_sort(F.collect_list("f"))), 256).alias("h")).first()
-    return row["h"] if row and row["h"] else ""
+    files = data_files(spark, path).agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash"), F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+    ).first()
+    return f"{files['hash'] % 2**64:016x}-{files['files']}-{files['bytes']}" if files["files"] else ""
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -21,7 +21,7 @@ from souk.plans.lake import Lake
 from souk.plans.staging import STAGED_FROM, STAGERS
 from souk.plans.validation import val_summary
 from souk.session import warehouse_root
-from souk.sources.raw import RAW_TABLES, RawTableMissing, raw_preflight
+from souk.sources.raw import RAW_TABLES, RawTableMissing, raw_path, raw_preflight
 
 STAR_TABLES = (
     "dim_customer", "dim_category", "dim_product", "dim_seller", "dim_geolocation", "dim_date",
@@ -160,7 +160,7 @@ def rebuild(lake: Lake, root: str) -> DataFrame:
     missing = pre.where(F.col("table_status") != "OK").select("table_name").collect()  # at most nine rows
     if missing:
         raise RawTableMissing("missing raw tables: " + ", ".join(r["table_name"] for r in missing))
-    fingerprint = "|".join(input_fingerprint(lake.raw(n)) for n in RAW_TABLES)
+    fingerprint = "|".join(input_fingerprint(spark, raw_path(lake.base, n)) for n in RAW_TABLES)
     reports = []
 
     def run(layer: str, objects: int, build, tables: list[tuple[str, str]], value: str = "row_count"):
@@ -204,7 +204,7 @@ def warehouse_lake(spark, base: str, root: str | None = None) -> Lake:
     """
     source = Lake(spark, base)
     root = root or warehouse_root(spark, base)
-    fingerprint = "|".join(input_fingerprint(source.raw(n)) for n in RAW_TABLES)
+    fingerprint = "|".join(input_fingerprint(spark, raw_path(source.base, n)) for n in RAW_TABLES)
     if read_marker(spark, _path(root, "_done", "raw")) != fingerprint:
         return source
     lake = Lake(spark, _path(root, "raw", ""))
@@ -291,8 +291,7 @@ def warehouse_rebuild(spark, base: str) -> DataFrame:
 
 def table_size_profile(spark, base: str) -> DataFrame:
     """Rows, data files and size on disk of each raw table."""
-    lake = Lake(spark, base)
-    return union_all(file_profile(lake.raw(n), n) for n in RAW_TABLES)
+    return union_all(file_profile(spark, raw_path(base, n), n) for n in RAW_TABLES)
 
 
 def write_layout(spark, base: str) -> DataFrame:

@@ -60,7 +60,7 @@ def _stream_root(spark: SparkSession, base: str, table: str, name: str) -> str:
     its size and modification time are part of the folder's name.
     """
     path, root = raw_path(base, table), f"{warehouse_root(spark, base)}/streams/{name}"
-    return root if is_directory(spark, path) else f"{root}-{input_fingerprint(spark.read.parquet(path))[:16]}"
+    return root if is_directory(spark, path) else f"{root}-{input_fingerprint(spark, path)[:16]}"
 
 
 def lateness_counts(orders: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from souk.operators.keys import key_bucket, with_surrogate_key
 from souk.operators.profile import beside, column_inventory, duplicate_values, with_total, key_profile, labelled_counts, null_profile, orphan_count
 from souk.operators.ranking import top_k
-from souk.operators.storage import file_profile, write_clustered
+from souk.operators.storage import file_profile, input_fingerprint, write_clustered
 
 
 def test_surrogate_key_is_dense_and_follows_bucket_then_key(spark):
@@ -87,8 +89,16 @@ def test_clustered_write_round_trips_and_narrows_files(spark, scratch):
 
 def test_file_profile(spark, scratch):
     spark.range(100).write.parquet(f"{scratch}/t")
-    r = file_profile(spark.read.parquet(f"{scratch}/t"), "t").first()
-    assert r["row_count"] == 100 and r["file_count"] >= 1
+    r = file_profile(spark, f"{scratch}/t", "t").first()
+    assert r["row_count"] == 100 and r["file_count"] == len(glob.glob(f"{scratch}/t/*.parquet"))
+
+
+def test_fingerprint_changes_with_the_files(spark, scratch):
+    spark.range(100).write.parquet(f"{scratch}/t")
+    before = input_fingerprint(spark, f"{scratch}/t")
+    assert before and before == input_fingerprint(spark, f"{scratch}/t")
+    spark.range(1).write.mode("append").parquet(f"{scratch}/t")
+    assert input_fingerprint(spark, f"{scratch}/t") != before
 
 
 def test_column_inventory_lists_schema_and_non_null_rows(spark):
