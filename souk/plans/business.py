@@ -9,13 +9,13 @@ from souk.functions import bands
 from souk.functions.columns import MONEY, PCT, RATIO, avg_2, count_if, money_sum, pct
 from souk.operators.profile import labelled_counts, union_all, unpivot_row, with_total
 from souk.operators.ranking import top_k
-from souk.plans.conditions import order_condition_rows
+from souk.plans.conditions import customer_condition_rows, order_condition_rows
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
-    customer_rows, item_rows, order_rows, payment_rows, product_rows, review_rows, seller_rows,
+    customer_rows, dim_category, item_rows, order_rows, payment_rows, product_categories, review_rows, seller_rows,
 )
 from souk.plans.views import (
-    customer_condition_rows, vw_category_performance, vw_customer_performance, vw_delivery_performance,
+    vw_category_performance, vw_customer_performance, vw_delivery_performance,
     vw_executive_kpis, vw_monthly_sales, vw_payment_performance, vw_product_performance, vw_review_performance,
     vw_seller_performance, vw_state_performance,
 )
@@ -132,17 +132,18 @@ def _category_reviews(lake: Lake, value: str) -> DataFrame:
         .agg(F.avg(F.col("review_score").cast("decimal(10,2)")).alias("order_score"))
     )
     items = item_rows(lake).join(
-        product_rows(lake).where(F.col("category_key").isNotNull()).select(
-            "product_id", "category_key", "product_category_name", "product_category_name_english"
-        ),
-        "product_id", "inner",
+        product_categories(lake).where(F.col("product_category_name").isNotNull()), "product_id"
     ).join(order_score, "order_id", "left")
-    return items.groupBy("category_key", "product_category_name", "product_category_name_english").agg(
+    scores = items.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("item_count"),
         money_sum(value).alias("item_value"),
         F.count("order_score").alias("reviewed_item_count"),
         F.avg("order_score").cast(RATIO).cast(MONEY).alias("average_review_score"),
     )
+    return scores.join(dim_category(lake), "product_category_name").select(
+        "category_key", "product_category_name", "product_category_name_english", "item_count", "item_value", "reviewed_item_count",
+        "average_review_score",
+    )
 
 
 @layer

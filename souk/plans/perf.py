@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.columns import avg_2, count_if, money_sum
+from souk.plans.conditions import payment_condition_rows, review_condition_rows
 from souk.plans.lake import Lake, layer
-from souk.plans.star import item_rows, key_lookup, product_keys, product_rows
-from souk.plans.views import payment_condition_rows, review_condition_rows, vw_category_performance
+from souk.plans.star import dim_category, item_rows, key_lookup, product_categories, product_keys
+from souk.plans.views import vw_category_performance
 
 
 @layer
@@ -58,14 +59,16 @@ def perf_category_view(lake: Lake) -> DataFrame:
 @layer
 def perf_item_report_by_category(lake: Lake) -> DataFrame:
     """Per category of the item's product: rows, gross value, freight and average price."""
-    p = product_rows(lake).select("product_id", "category_key", "product_category_name", "product_category_name_english")
-    j = item_rows(lake).join(p, "product_id", "left")
-    return j.groupBy("category_key", "product_category_name", "product_category_name_english").agg(
+    j = item_rows(lake).join(product_categories(lake), "product_id", "left")
+    sales = j.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         money_sum("item_gross_value").alias("item_gross_value"),
         money_sum("freight_value").alias("freight_value"),
         avg_2("price").alias("average_price"),
     )
+    return sales.join(dim_category(lake), "product_category_name", "left").select(
+        "category_key", "product_category_name", "product_category_name_english", "row_count", "item_gross_value", "freight_value", "average_price"
+    )
 
 
 @layer

@@ -109,6 +109,12 @@ def product_rows(lake: Lake) -> DataFrame:
     )
 
 
+@layer
+def product_categories(lake: Lake) -> DataFrame:
+    """Products with the name of their category. Names are unique, so reports group by them and look keys up for the few results."""
+    return stg_products(lake).where(F.col("product_id").isNotNull()).select("product_id", "product_category_name")
+
+
 @layer
 def named_product_rows(lake: Lake) -> DataFrame:
     """Staged products with a non-null id and their English category name, without any surrogate key."""

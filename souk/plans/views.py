@@ -17,13 +17,13 @@ from souk.operators.ranking import top_k
 from souk.plans.conditions import (
     _customer_conditions, _seller_conditions, customer_activity, item_condition_columns,
     order_condition_columns, order_condition_rows, payment_condition_columns,
-    payment_condition_rows, product_condition_columns, review_condition_columns, seller_activity,
+    payment_condition_rows, product_condition_columns, review_condition_columns, review_condition_rows, seller_activity,
 )
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
-    customer_rows, dim_category, dim_customer, dim_date, dim_product, dim_seller, fact_order,
+    dim_category, dim_customer, dim_date, dim_product, dim_seller, fact_order,
     fact_order_item, fact_payment, fact_review, item_rows, orders_with_customer, payment_rows,
-    product_rows, review_rows,
+    product_categories, review_rows,
 )
 
 VIEW_NAMES = (
@@ -89,12 +89,9 @@ def vw_state_performance(lake: Lake) -> DataFrame:
 
 @layer
 def category_sales(lake: Lake) -> DataFrame:
-    """Per category key: item rows, distinct orders and products, value, freight, average price."""
-    items = item_rows(lake).join(
-        product_rows(lake).select("product_id", "category_key").where(F.col("category_key").isNotNull()),
-        "product_id", "inner",
-    )
-    return items.groupBy("category_key").agg(
+    """Per category name: item rows, distinct orders and products, value, freight, average price."""
+    items = item_rows(lake).join(product_categories(lake).where(F.col("product_category_name").isNotNull()), "product_id")
+    return items.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("product_id").alias("product_count"),
@@ -109,7 +106,7 @@ def vw_category_performance(lake: Lake) -> DataFrame:
     """Per category: items, orders, products sold, value, freight and average price."""
     zero = F.lit(0).cast("bigint")
     zm = F.lit(0).cast(MONEY)
-    return dim_category(lake).join(category_sales(lake), "category_key", "left").select(
+    return dim_category(lake).join(category_sales(lake), "product_category_name", "left").select(
         "category_key", "product_category_name", "product_category_name_english",
         F.coalesce("item_count", zero).alias("item_count"),
         F.coalesce("order_count", zero).alias("order_count"),
@@ -173,11 +170,6 @@ def vw_payment_performance(lake: Lake) -> DataFrame:
     )
 
 
-@layer
-def review_condition_rows(lake: Lake) -> DataFrame:
-    return review_rows(lake).select("*", *review_condition_columns())
-
-
 @layer
 def vw_review_performance(lake: Lake) -> DataFrame:
     """Per review score and band: reviews, reviews with a message, average answer delay."""
@@ -210,12 +202,6 @@ def vw_customer_performance(lake: Lake) -> DataFrame:
     )
 
 
-@layer
-def customer_condition_rows(lake: Lake) -> DataFrame:
-    """Customer conditions keyed by customer id only (no surrogate key)."""
-    return _customer_conditions(customer_rows(lake).select("customer_id"), customer_activity(lake))
-
-
 @layer
 def vw_order_report(lake: Lake) -> DataFrame:
     """Order grain: each order with date attributes, conditions and customer attributes."""
