@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from souk.plans import views
+from souk.plans import validation, views
 from souk.plans.lake import Lake
 from souk.sources.raw import RAW_SCHEMAS
 
@@ -87,3 +87,11 @@ def lake(spark, tmp_path_factory):
 def test_every_column_of_a_report(lake, report):
     rows = getattr(views, report)(lake).collect()
     assert [{c: str(v) for c, v in row.asDict().items()} for row in rows] == [EXPECTED[report]]
+
+
+def test_item_totals_of_fact_and_report(lake):
+    rows = validation.val_view_recon_items(lake).collect()
+    assert sorted(tuple(map(str, row)) for row in rows) == [
+        ("freight_total", "12.00", "12.00", "0.00"), ("gross_total", "92.00", "92.00", "0.00"),
+        ("price_total", "80.00", "80.00", "0.00"), ("row_count", "1.00", "1.00", "0.00"),
+    ]
