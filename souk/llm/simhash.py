@@ -75,7 +75,7 @@ def _near(values: list[int], radius: int) -> list[tuple[int, int]]:
         root, left = left[0], left[1:]
         reached = [root]
         while reached and len(left):
-            near = np.bitwise_count(left ^ reached.pop()) <= radius
+            near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= radius
             if near.any():
                 found, left = left[near], left[~near]
                 reached += found.tolist()

@@ -71,13 +71,21 @@ def test_a_crowded_bucket_is_divided_without_losing_links(spark, monkeypatch):
     random.seed(9)
     values = {0}
     while len(values) < 400:
-        values.add(random.choice(list(values)) ^ (1 << random.randrange(63)) ^ (1 << random.randrange(63)))
-    values |= {random.getrandbits(63) for _ in range(200)}
-    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 3, Scratch(spark)).collect()
+        values.add(random.choice(list(values)) ^ (1 << random.randrange(64)) ^ (1 << random.randrange(64)))
+    values |= {random.getrandbits(64) for _ in range(200)}
+    signed = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint long")
+    links = [(a % 2**64, b % 2**64) for a, b in simhash.fingerprint_links(signed, 3, Scratch(spark)).collect()]
     assert all(a in values and b in values for a, b in links)
     assert groups(values, links) == groups(values, ((a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= 3))
 
 
+def test_all_64_bits_count_as_distance():
+    for n, places in ((2, range(64)), (3, range(64)), (4, range(40, 64))):
+        for bits in combinations(places, n):
+            value = sum(1 << b for b in bits)
+            assert len(simhash._near([0, value - (value >> 63 << 64)], 3)) == (n <= 3), bits
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (205, 203), (203, 204), (205, 204)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark)).collect()}
