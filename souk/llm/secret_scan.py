@@ -26,6 +26,8 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "api_key": 1.0,
     "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "auth": 0.6, "signature": 0.5,
 }
+# the words of a name are joined by "_", "-" or a capital letter; without "-" and "_", all spellings are the same in lower case
+_PARTS = {part.replace("_", "") for part in SENSITIVE}
 THRESHOLD = 0.6
 # a name, a sign that assigns, then a quoted literal or a bare word
 _ASSIGNMENT = re.compile(
@@ -71,8 +73,8 @@ def assigned_secrets(text: str) -> list[Span]:
 
 def scan_text(text: str) -> list[Span]:
     """All secrets of one text as (kind, start, end) in code points, by start and then in the order of `KINDS`."""
-    lower, found = text.lower(), []
-    if any(part in lower for part in SENSITIVE):
+    plain, found = text.lower().replace("-", "").replace("_", ""), []
+    if any(part in plain for part in _PARTS):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         covered = [(a, b) for _, a, b in found]
         found += [x for x in assigned_secrets(text) if not any(a < x[2] and x[1] < b for a, b in covered)]
