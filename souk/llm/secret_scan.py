@@ -1,9 +1,10 @@
 """Secrets in source code, configuration and prose.
 
 Three shapes are always reported: a value assigned to a word like "password" (assign), cloud access keys (access) and long runs of
-hexadecimal digits (hex). Secrets also hide behind other names. So texts that mention a sensitive name anywhere are lexed into
-assignments of names to literals or to other names. Literals are carried along such constants, and each is scored by the most
-sensitive name it reaches and by how random it looks.
+hexadecimal digits (hex). An assign span ends at the first special character; a value that goes on is reported whole as a literal too.
+Secrets also hide behind other names. So texts that mention a sensitive name anywhere are lexed into assignments of names to
+literals or to other names. Literals are carried along such constants, and each is scored by the most sensitive name it reaches
+and by how random it looks.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ THRESHOLD = 0.6
 # a name, a sign that assigns, then a quoted literal or a bare word
 _ASSIGNMENT = re.compile(
     r"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))""", re.ASCII)
+# the whole of a value, by the quote before it, and without one
+_VALUES = {'"': re.compile(r"""(?:[^"\\\s]|\\\S)*"""), "'": re.compile(r"""(?:[^'\\\s]|\\\S)*""")}
+_BARE = re.compile(r"""[^\s"',;(){}\[\]]+""")
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 
 Span = tuple[str, int, int]
@@ -71,13 +75,23 @@ def assigned_secrets(text: str) -> list[Span]:
     return found
 
 
+def _value_end(text: str, start: int) -> int:
+    """Where the value that starts at `start` ends: at its closing quote, or at a blank or a delimiter if it has no quotes."""
+    return _VALUES.get(text[start - 1], _BARE).match(text, start).end()
+
+
 def scan_text(text: str) -> list[Span]:
     """All secrets of one text as (kind, start, end) in code points, by start and then in the order of `KINDS`."""
     plain, found = text.lower().replace("-", "").replace("_", ""), []
     if any(part in plain for part in _PARTS):
-        found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        covered = [(a, b) for _, a, b in found]
-        found += [x for x in assigned_secrets(text) if not any(a < x[2] and x[1] < b for a, b in covered)]
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        spans = [("assign", *m.span()) for m in assigned] + [("literal", m.start(2), _value_end(text, m.start(2))) for m in assigned]
+        reached = 0
+        for kind, start, end in sorted(spans + assigned_secrets(text), key=lambda x: (x[1], -x[2], x[0])):
+            # a literal inside of another span adds nothing
+            if kind == "assign" or end > reached:
+                found.append((kind, start, end))
+            reached = max(reached, end)
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
