@@ -150,13 +150,21 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str
 
 
 def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_column: str = "text") -> DataFrame:
-    """The rows of `docs` whose language `identify` tells, unchanged; those that get 'und' go."""
+    """The rows of `docs` whose language `identify` tells, unchanged; those that get 'und' go.
+
+    When nothing was learned, no language can be told apart, and all texts with a letter stay.
+    """
     place = docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(prototypes)
+
+        def told(texts: list[str | None]) -> list[bool]:
+            if prototypes:
+                return [language != UNKNOWN for language in identifier.predict(texts)[0]]
+            return [any(map(str.isalpha, text or "")) for text in texts]
+
         for batch in batches:
-            languages, _ = identifier.predict(batch.column(place).to_pylist())
-            yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+            yield batch.filter(pa.array(told(batch.column(place).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -31,6 +31,12 @@ def test_each_stage_drops_only_what_it_should(spark, data_dir):
     assert kept["secrets"] == Counter([(one, clean[0]), *list(clean.items())[1:], (14, "the [secret] is written here"), *((d, t) for d, t, *_ in rows[-2:])])
 
 
+def test_documents_without_any_known_language_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "123 !", None), (4, "", None), (None, "漢字", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in pipeline.keep_known_languages(spark, docs, "").collect()} == {rows[0], rows[4]}
+
+
 def test_whole_run_returns_full_sequences(spark, data_dir):
     rows = pipeline.run(spark, f"{data_dir}/sf0.001").select("sequence_id", "length").toPandas().groupby("sequence_id")["length"].sum()
     assert (np.array(rows.sort_index())[:-1] == 2048).all()
