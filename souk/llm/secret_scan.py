@@ -25,7 +25,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # how sensitive a name is, by a part of it
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "api_key": 1.0,
-    "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "auth": 0.6, "signature": 0.5,
+    "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "auth": 0.6, "signature": 0.6,
 }
 # the words of a name are joined by "_", "-" or a capital letter; without "-" and "_", all spellings are the same in lower case
 _PARTS = {part.replace("_", "") for part in SENSITIVE}
