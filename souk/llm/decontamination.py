@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.blocks import combine, pack_blocks
@@ -33,6 +33,12 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def has_words(text_column: str, least: int) -> Column:
+    """Whether a text has at least `least` of the words that passages are compared by."""
+    words = F.split(F.col(text_column), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.size(F.filter(words, lambda w: w != "")) >= least
+
+
 def _digest(words: list[bytes]) -> bytes:
     return xxhash.xxh3_128_digest(b" ".join(words))
 

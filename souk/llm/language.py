@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,22 +150,26 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], id_column: str
     return docs.select(F.col(id_column).cast("bigint"), text_column).mapInArrow(predict, "id bigint, language string, score double")
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_column: str = "text") -> DataFrame:
-    """The rows of `docs` whose language `identify` tells, unchanged; those that get 'und' go.
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], text_column: str = "text", language_column: str | None = None) -> DataFrame:
+    """The rows of `docs` whose language `identify` tells; those that get 'und' go.
 
-    When nothing was learned, no language can be told apart, and all texts with a letter stay.
+    With `language_column`, rows without a language there get the one that was told; known ones stay. Nothing else changes.
+    When nothing was learned, no language can be told apart, and all texts with a letter stay as they are. Repeated rows are
+    handled like others; an empty table gives an empty result.
     """
     place = docs.columns.index(text_column)
+    fill = None if language_column is None else docs.columns.index(language_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(prototypes)
-
-        def told(texts: list[str | None]) -> list[bool]:
-            if prototypes:
-                return [language != UNKNOWN for language in identifier.predict(texts)[0]]
-            return [any(map(str.isalpha, text or "")) for text in texts]
-
         for batch in batches:
-            yield batch.filter(pa.array(told(batch.column(place).to_pylist()), pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            if not prototypes:
+                yield batch.filter(pa.array([any(map(str.isalpha, text or "")) for text in texts], pa.bool_()))
+                continue
+            told = pa.array(identifier.predict(texts)[0], pa.string())
+            if fill is not None:
+                batch = batch.set_column(fill, batch.schema.field(fill), pc.coalesce(batch.column(fill), told.cast(batch.schema.field(fill).type)))
+            yield batch.filter(pc.not_equal(told, UNKNOWN))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -22,10 +22,10 @@ KINDS = ("assign", "access", "hex", "literal")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# how sensitive a name is, by a part of it
+# how sensitive a name is, by the whole words in it: "token" says nothing about "tokenizer"
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "api_key": 1.0,
-    "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "auth": 0.6, "signature": 0.6,
+    "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.6, "signature": 0.6,
 }
 # the words of a name are joined by "_", "-" or a capital letter; without "-" and "_", all spellings are the same in lower case
 _PARTS = {part.replace("_", "") for part in SENSITIVE}
@@ -43,8 +43,8 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 
 def sensitivity(name: str) -> float:
-    plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).replace("-", "_").lower()
-    return max((score for part, score in SENSITIVE.items() if part in plain), default=0.0)
+    words = "_".join(re.findall(r"[A-Z]*[a-z]+|[A-Z]+", name)).lower()
+    return max((score for part, score in SENSITIVE.items() if f"_{part}_" in f"_{words}_"), default=0.0)
 
 
 def randomness(literal: str) -> float:
