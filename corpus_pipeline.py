@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.decontamination import find_contamination
+from souk.llm.decontamination import find_contamination, has_words
 from souk.llm.language import keep_identified, learn_prototypes
 from souk.llm.packing import pack
 from souk.llm.queries import tokenizer_file
@@ -18,6 +18,9 @@ from souk.llm.scratch import Scratch
 from souk.llm.secret_scan import redact
 from souk.llm.simhash import near_duplicates
 
+# words that a document must share with a benchmark item in one run to be dropped
+PASSAGE_WORDS = 10
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -27,12 +30,15 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: NULL texts and texts without a letter. The rest stays unchanged."""
-    return keep_identified(docs, learn_prototypes(docs))
+    """Tell the language of documents that come without one; drop those in which none can be told: NULL texts and texts without a letter.
+
+    Where no document has a language, nothing can be learned and `lang` stays as it is. Repeated rows stay; an empty table stays empty.
+    """
+    return keep_identified(docs, learn_prototypes(docs), language_column="lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates keep one document, the one with the smallest key. Of repeated rows one stays."""
+    """Of each group of near-duplicates keep one document, the one with the smallest key. Of repeated rows one stays. An empty table stays empty."""
     rows = keyed(docs)
     groups = near_duplicates(rows.select("key", "doc.text"), id_column="key", shingle_words=3, radius=3)
     counts = groups.groupBy(F.col("id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
@@ -42,19 +48,22 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that share a passage of 10 words with a benchmark item."""
-    rows = keyed(docs)
-    found = find_contamination(rows.select("key", "doc.text"), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), id_column="key", window=10)
+    """Drop documents that share a passage of 10 words with a benchmark item. Shorter items drop nothing: "yes" stands in many clean texts.
+
+    All copies of a repeated row are judged alike; an empty table stays empty.
+    """
+    rows, items = keyed(docs), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet").where(has_words("text", PASSAGE_WORDS))
+    found = find_contamination(rows.select("key", "doc.text"), items, id_column="key", window=PASSAGE_WORDS)
     return rows.join(found.where("n_hit > 0").select(F.col("id").alias("key")), "key", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets by a mark; every document stays."""
+    """Replace secrets by a mark; every document stays, repeated rows and NULL texts too."""
     return redact(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of 2048, one row per piece with its token ids."""
+    """Cut the documents' tokens into sequences of 2048, one row per piece with its token ids. An empty table gives no sequence."""
     return pack(docs, tokenizer_file(), end_token=1, length=2048).withColumnRenamed("id", "doc_id")
 
 
