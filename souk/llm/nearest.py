@@ -66,29 +66,30 @@ def _reaches(bounds: np.ndarray, least: int) -> np.ndarray:
     return bounds + np.abs(bounds) * 1e-9 + 1 >= least
 
 
-def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """(query id, id, score) of each query's `k` best vectors in the block, ties to smaller ids; a vector with the query's id is left out."""
+def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, int, int, bool]]:
+    """(place of the query, its id, id, score, own) of each query's `k` best vectors in the block, ties to smaller ids; `own` marks rows equal to the query."""
     bounds = _statistics(queries, COARSE) @ _statistics(vectors, COARSE).T
     fine_queries, fine = _statistics(queries, FINE), _statistics(vectors, FINE)
     out = []
     for i, (query_id, query) in enumerate(zip(query_ids.tolist(), queries, strict=True)):
-        left = np.flatnonzero(ids != query_id)
+        left = np.arange(len(ids))
         if len(left) > k:
-            tried = left[np.argpartition(-bounds[i][left], k - 1)[:k]]
+            tried = np.argpartition(-bounds[i], k - 1)[:k]
             least = (vectors[tried] @ query).min()
-            left = left[_reaches(bounds[i][left], least)]
+            left = left[_reaches(bounds[i], least)]
             left = left[_reaches(fine[left] @ fine_queries[i], least)]
-        scores = vectors[left] @ query
-        order = np.lexsort((ids[left], -scores))[:k]
-        out += [(query_id, int(ids[left[j]]), int(scores[j])) for j in order]
+        scores, same = vectors[left] @ query, ids[left] == query_id
+        same[same] = (vectors[left[same]] == query).all(axis=1)
+        order = np.lexsort((~same, ids[left], -scores))[:k]
+        out += [(i, query_id, int(ids[left[j]]), int(scores[j]), bool(same[j])) for j in order]
     return out
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "id", vector_column: str = "vector") -> DataFrame:
     """(query_id, rank, id, score): for each row of `queries` the `k` rows of `vectors` with the highest inner products.
 
-    Both tables hold a whole-number id and an array of whole numbers. Ties go to the smaller id, rows with the query's own id are no candidates, and a
-    query with fewer than `k` candidates gets all of them. Rows with a NULL id, vector or component and empty vectors take no part; vectors of different
+    Both tables hold a whole-number id and an array of whole numbers. Ties go to the smaller id, and a query with fewer than `k` candidates gets all of them.
+    The query's own row is no candidate: one row with its id and vector is left out. Repeated ids are other rows; each row of `queries` gets its own ranks. Rows with a NULL id, vector or component and empty vectors take no part; vectors of different
     dimensions aren't compared. Other columns are ignored.
     """
     scratch = Scratch(vectors.sparkSession)
@@ -108,13 +109,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str
         found = []
         for block in candidates.select(["dims", "ids", "vectors"]).to_pylist() if len(queries) else ():
             ids, vectors = (np.frombuffer(block[c], np.int64) for c in ("ids", "vectors"))
-            for asking in queries.select(["ids", "vectors"]).to_pylist():
+            for asking in queries.select(["number", "ids", "vectors"]).to_pylist():
                 query_ids, wanted = (np.frombuffer(asking[c], np.int64) for c in ("ids", "vectors"))
-                found += best_in_block(query_ids, wanted.reshape(len(query_ids), -1), ids, vectors.reshape(len(ids), -1), k)
-        columns = list(zip(*found, strict=True)) or [()] * 3
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
+                # one more than asked for, since the query itself can be among them
+                best = best_in_block(query_ids, wanted.reshape(len(query_ids), -1), ids, vectors.reshape(len(ids), -1), k + 1)
+                found += [(asking["number"], *row) for row in best]
+        columns = list(zip(*found, strict=True)) or [()] * 6
+        kinds = [pa.int64()] * 5 + [pa.bool_()]
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=["number", "place", "query_id", "id", "score", "own"])
 
     cell = ["dims", "row", "column"]
-    best = asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(search, "query_id bigint, id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    best = asked.groupBy(*cell).cogroup(held.groupBy(*cell)).applyInArrow(search, "number bigint, place bigint, query_id bigint, id bigint, score bigint, own boolean")
+    order = Window.partitionBy("number", "place").orderBy(F.desc("score"), "id", F.desc("own"))
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+    seen = ranked.withColumn("seen", F.sum(F.col("own").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    others = seen.where("NOT (own AND seen = 1)").withColumn("rank", F.expr("cast(rank - least(seen, 1) AS int)"))
+    return others.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -61,13 +61,16 @@ def test_nearest_match_all_scores(spark):
     random.seed(2)
     rows = [(i, [random.randint(-900, 900) >> random.choice([0, 0, 6]) for _ in range(20)], "x") for i in range(700)]
     rows += [(1000 + i, rows[i][1], "x") for i in range(40)] + [(2000, None, "x"), (2001, [1, None], "x"), (None, rows[0][1], "x"), (2002, [], "x"), (2100, [1, 2], "x"), (2101, [3, 4], "x")]
+    # a queried id on three rows, two of them equal, and a repeated neighbour
+    rows += [(300, rows[300][1], "x"), (300, rows[7][1], "x"), (8, rows[8][1], "x")]
     df = spark.createDataFrame(rows, "id long, vector array<long>, score string").repartition(4)
     found = nearest(df, df.where("id % 100 = 0"), k=10).collect()
     expected = []
     usable = [(i, v) for i, v, _ in rows if i is not None and v and None not in v]
-    for q, wanted in usable:
+    for place, (q, wanted) in enumerate(usable):
         if q % 100 == 0:
-            scores = sorted((-sum(a * b for a, b in zip(wanted, v, strict=True)), i) for i, v in usable if i != q and len(v) == len(wanted))
+            others = usable[:place] + usable[place + 1 :]
+            scores = sorted((-sum(a * b for a, b in zip(wanted, v, strict=True)), i) for i, v in others if len(v) == len(wanted))
             expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:10], 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert nearest(df.limit(0), df, k=3).count() == 0
