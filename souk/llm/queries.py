@@ -1,6 +1,6 @@
 """Reports of what each corpus operation does to the tables of a folder, with the settings used in production.
 
-Every function takes a session and a folder with documents.parquet, benchmark.parquet, embeddings.parquet and pages.parquet, applies one
+Every function takes a session and a folder with documents.parquet, labels.parquet, benchmark.parquet, embeddings.parquet and pages.parquet, applies one
 operation to its whole table and returns one row per document, piece, query or page. Texts are returned as digests, so results stay small.
 """
 
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from souk.llm.byte_repeats import remove_repeated_bytes
 from souk.llm.decontamination import find_contamination
+from souk.llm.filter_audit import audit_filters
+from souk.llm.fingerprints import as_text, compare_with_edits, near_counts
 from souk.llm.language import identify, learn_prototypes
 from souk.llm.nearest import nearest
 from souk.llm.packing import pack
 from souk.llm.secret_scan import scan
 from souk.llm.sharding import shuffle_into_shards
 from souk.llm.simhash import near_duplicates
+from souk.llm.token_alignment import align_corpus
 from souk.llm.url_filter import judge_urls
 from souk.llm.word_repeats import remove_repeated_words
 
@@ -120,3 +123,30 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = shuffle_into_shards(docs, SHARDS, order=["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How near each document's fingerprint is to that of its half-edited text and to the next document's.
+
+    For every hundredth document `n_near` counts the documents whose fingerprints lie within 7 of 256 bits, itself included.
+    """
+    found = compare_with_edits(_table(spark, folder, "documents"))
+    asked = F.coalesce(F.col("id") % QUERY_STEP == 0, F.lit(False))
+    near = found.where(asked).join(near_counts(found, found.where(asked), radius=7), "fingerprint")
+    columns = [
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", as_text("fingerprint").alias("fingerprint"), as_text("edited").alias("edited_fingerprint"),
+        "near_edited", "near_next",
+    ]
+    return near.select(*columns, "n_near").union(found.where(~asked).select(*columns, F.lit(None).cast("bigint")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in each document."""
+    found = align_corpus(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def interacting_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source in every order of the filters."""
+    found = audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")

@@ -37,6 +37,20 @@ def test_documents_without_any_known_language_stay(spark):
     assert {tuple(r) for r in pipeline.keep_known_languages(spark, docs, "").collect()} == {rows[0], rows[4]}
 
 
+def test_benchmark_items_shorter_than_a_passage_drop_nothing(spark, scratch):
+    items = [(1, "yes"), (2, "one two three, four five six seven eight nine"), (3, "one two three, four five six seven eight nine ten"), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, "Yes, that is so"), (2, "one two three four five six seven eight nine"), (3, "so one two three four five six seven eight nine TEN")]
+    kept = pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
+def test_stages_of_an_empty_table_give_empty_tables(spark, data_dir):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in pipeline.STAGES:
+        assert stage(spark, docs, f"{data_dir}/sf0.001").count() == 0
+
+
 def test_whole_run_returns_full_sequences(spark, data_dir):
     rows = pipeline.run(spark, f"{data_dir}/sf0.001").select("sequence_id", "length").toPandas().groupby("sequence_id")["length"].sum()
     assert (np.array(rows.sort_index())[:-1] == 2048).all()
