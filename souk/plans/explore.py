@@ -189,15 +189,19 @@ def eda_invalid_dimensions(lake: Lake) -> DataFrame:
     return _one_count(lake.raw("products"), bad, "invalid_product_dimension_rows")
 
 
-@layer
-def eda_invalid_chronology(lake: Lake) -> DataFrame:
-    """Order rows whose lifecycle times are in an impossible order."""
+def out_of_order() -> Column:
+    """Whether an order's lifecycle times are in an impossible order; a NULL time never counts."""
     c = F.col
     purchase, delivered = c("order_purchase_timestamp"), c("order_delivered_customer_date")
-    bad = (c("order_approved_at") < purchase) | (c("order_delivered_carrier_date") < purchase) | (
+    return (c("order_approved_at") < purchase) | (c("order_delivered_carrier_date") < purchase) | (
         delivered < purchase
     ) | (delivered < c("order_delivered_carrier_date"))
-    return _one_count(lake.raw("shop_orders"), bad, "invalid_order_sequence_rows")
+
+
+@layer
+def eda_invalid_chronology(lake: Lake) -> DataFrame:
+    """Order rows whose lifecycle times are in an impossible order."""
+    return _one_count(lake.raw("shop_orders"), out_of_order(), "invalid_order_sequence_rows")
 
 
 @layer
