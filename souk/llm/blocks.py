@@ -68,11 +68,23 @@ def combine(single: np.ndarray, length: int) -> np.ndarray:
     return names if have == length else mix(names[: len(single) - length + 1], names[length - have :])
 
 
+def scatter(values: np.ndarray) -> None:
+    """Replace each value by another one, distinct for distinct values, in which every bit depends on all bits."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+
+
 def byte_names(text: np.ndarray, length: int) -> np.ndarray:
-    """Names of all strings of `length` bytes (8 or more) in `text`."""
+    """Names of all strings of `length` bytes (8 or more) in `text`.
+
+    Similar bytes must not meet in `mix` as they are: differences of one part would make up for those of the other.
+    """
     if len(text) < length:
         return np.empty(0, np.uint64)
     names, have = np.ndarray((len(text) - 7,), "<u8", text.tobytes(), strides=(1,)).copy(), 8
+    scatter(names)
     while have * 2 <= length:
         names, have = mix(names[:-have], names[have:]), have * 2
     return mix(names[: len(text) - length + 1], names[length - have :])

@@ -81,6 +81,13 @@ def test_one_very_long_text_and_many_copies(spark):
     assert words[0] == words[1] == 0 and all(words[i] > 100 for i in range(2, 60))
 
 
+def test_similar_strings_are_told_apart(spark):
+    # different starts whose bytes, multiplied and added up unscattered, come to the same number
+    rest = "".join(chr(97 + i * i % 26) for i in range(184))
+    docs = [(1, "%Yv1S{Z$f$O{k7k9" + rest), (2, "dC,AJ+G%9_r#+11n" + rest)]
+    assert [r["n_removed"] for r in remove_repeated_bytes(frame(spark, docs), length=200).collect()] == [0, 0]
+
+
 def test_empty_tables(spark):
     assert remove_repeated_bytes(frame(spark, [], 1)).count() == 0
     assert remove_repeated_words(frame(spark, [], 1)).count() == 0
