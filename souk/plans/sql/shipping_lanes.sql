@@ -15,6 +15,7 @@ delivered AS (
     SELECT seller_state, customer_state, CAST(round(avg(delivery_days), 2) AS DECIMAL(18,2)) AS average_delivery_days
     FROM (SELECT DISTINCT seller_state, customer_state, order_id, delivery_days FROM shipped WHERE is_delivered = 1) GROUP BY ALL
 )
-SELECT seller_state, customer_state, count(*) AS item_count, count(DISTINCT order_id) AS order_count, CAST(round(avg(freight_value), 2) AS DECIMAL(18,2)) AS average_freight,
+SELECT seller_state, customer_state, count(*) AS item_count, count(DISTINCT order_id) AS order_count, 
+       CAST(CAST((CAST(200 * sum(freight_value) AS HUGEINT) + count(freight_value)) // (2 * count(freight_value)) AS DECIMAL(18,0)) / 100 AS DECIMAL(18,2)) AS average_freight,
        avg(km) AS average_distance_km, any_value(average_delivery_days) AS average_delivery_days
 FROM measured LEFT JOIN delivered USING (seller_state, customer_state) GROUP BY seller_state, customer_state
