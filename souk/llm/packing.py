@@ -7,80 +7,109 @@ this row every `length` tokens. No task sees more than its own documents, and on
 
 from __future__ import annotations
 
+import json
 import os
 import struct
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.scratch import Scratch
+from souk.llm.vocabulary import byte_level_table, entry_bytes, joined_runs
 
-# words whose tokens a worker keeps at hand
-KEPT_WORDS = 600_000
+# text that is split at a time, and documents whose token ids are held at a time
+SPLIT_BYTES, DOCUMENTS_AT_ONCE = 32 << 20, 512
 
 _TOKENIZED = "part int, id bigint, before bigint, tokens bigint, ids binary"
+# marks the end of a word while byte pairs are merged; this byte never occurs in UTF-8
+_WORD_END = b"\xff"
 
 
-class WordTokens(dict):
-    """Token ids (unsigned 32-bit, little-endian) of pieces of text that hold no blank, computed when first seen.
+class PieceTokenizer:
+    """Tokenizes many texts by tokenizing each distinct piece between blanks once.
 
-    Fits tokenizers that split at white space and give a word the same tokens wherever it stands. Full stops and commas after a
-    letter or digit form a token run of their own there, so words are looked up without them.
+    Fits tokenizers that drop white space, so that a piece has the same tokens wherever it stands. Latin pieces are lower-cased, split by the
+    tokenizer file's own pattern and merged by its ranks, which takes a quarter of the time of a call to the tokenizer; all others are left to
+    the tokenizer. Nothing is kept from one group of texts to the next.
     """
 
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer, self.words = tokenizer, {}
-
-    def encode(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            word = word.lower()
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return ids
-
-    def __missing__(self, piece: str) -> bytes:
-        word = piece.rstrip(".,")
-        ids = self.encode(word) + self.encode(piece[len(word) :]) if word != piece and word[-1:].isalnum() else self.encode(piece)
-        self[piece] = ids
-        return ids
-
-    def text(self, text: str) -> bytes:
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def __init__(self, tokenizer_file: str):
+        import regex
+        from tiktoken import _tiktoken
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        with open(tokenizer_file, encoding="utf-8") as f:
+            parts = json.load(f)
+        end = parts["model"]["end_of_word_suffix"]
+        special, table = {x["content"] for x in parts["added_tokens"]}, byte_level_table()
+        ranks = {
+            entry_bytes(entry.removesuffix(end), table) + (_WORD_END if entry.endswith(end) else b""): number
+            for entry, number in parts["model"]["vocab"].items() if entry not in special
+        }
+        split = next(x["pattern"]["Regex"] for x in parts["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
+        self.words = regex.compile(split).findall
+        self.latin = regex.compile(r"[\x00-;=-\xff]*").fullmatch  # special tokens start with <
+        self.merge = _tiktoken.CoreBPE(ranks, {}, split).encode_single_piece
+
+    def piece(self, piece: str) -> list[int]:
+        if self.latin(piece):
+            return [x for word in self.words(piece.lower()) for x in self.merge(word.encode() + _WORD_END)]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def texts(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """Token ids (unsigned 32-bit, little-endian) of each text, `DOCUMENTS_AT_ONCE` texts at a time."""
+        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = pc.dictionary_encode(pieces.flatten())
+        ids, sizes = array("I"), np.empty(len(coded.dictionary), np.int64)
+        for i, piece in enumerate(coded.dictionary):
+            found = self.piece(piece.as_py())
+            ids.extend(found)
+            sizes[i] = len(found)
+        values = np.frombuffer(ids, np.uint32)
+        codes, edges = coded.indices.to_numpy(), np.asarray(pieces.offsets) - pieces.offsets[0].as_py()
+        for first in range(0, len(texts), DOCUMENTS_AT_ONCE):
+            bounds = edges[first : first + DOCUMENTS_AT_ONCE + 1]
+            own = codes[bounds[0] : bounds[-1]]
+            ends = np.concatenate([[0], np.cumsum(sizes[own])])
+            packed = joined_runs(values, sizes, own).tobytes()
+            cuts = (4 * ends[bounds - bounds[0]]).tolist()
+            yield [packed[a:b] for a, b in pairwise(cuts)]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_token: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(part, id, before, tokens, ids): each document's token ids, `end_token` last, and its place within its partition."""
 
+    def groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The batch in parts of about `SPLIT_BYTES` of text."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(sizes // SPLIT_BYTES, prepend=0)).tolist()
+        for start, end in pairwise(sorted({0, *cuts, batch.num_rows})):
+            yield batch.slice(start, end - start)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import tokenizers
-
-        # Spark reuses worker processes, and an imported module outlasts a task: the next one finds the words seen so far
-        known = vars(tokenizers).setdefault("_known_words", {})
-        if tokenizer_file not in known:
-            known[tokenizer_file] = WordTokens(tokenizers.Tokenizer.from_file(tokenizer_file))
-        words, end = known[tokenizer_file], struct.pack("<I", end_token)
+        tokenizer, end = PieceTokenizer(tokenizer_file), struct.pack("<I", end_token)
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [words.text(text.as_py() or "") + end for text in batch.column(1)]
-            sizes = np.array([len(x) // 4 for x in ids], np.int64)
-            starts = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), part, np.int32)), batch.column(0), pa.array(starts), pa.array(sizes), pa.array(ids, pa.binary())],
-                names=["part", "id", "before", "tokens", "ids"],
-            )
+        for batch in (group for whole in batches for group in groups(whole)):
+            done = 0
+            for found in tokenizer.texts(batch.column(1)):
+                ids = [x + end for x in found]
+                sizes = np.array([len(x) // 4 for x in ids], np.int64)
+                starts = before + np.cumsum(sizes) - sizes
+                before += int(sizes.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ids), part, np.int32)), batch.column(0).slice(done, len(ids)), pa.array(starts), pa.array(sizes), pa.array(ids, pa.binary())],
+                    names=["part", "id", "before", "tokens", "ids"],
+                )
+                done += len(ids)
 
     return docs.select(F.col(id_column).cast("bigint"), text_column).mapInArrow(encode, _TOKENIZED)
 
@@ -92,7 +121,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_token: int = 1, length: int =
     doc_tokens, sequence_id, offset (where the piece starts in its sequence). Pieces fill the sequences without gaps.
 
     NULL and empty texts are one `end_token`. Rows with NULL or repeated ids are packed like others. The tokenizer must
-    treat words apart, see `WordTokens`. Other columns are ignored; an empty table gives an empty result.
+    drop white space, see `PieceTokenizer`. Other columns are ignored; an empty table gives an empty result.
     """
     written = Scratch(docs.sparkSession).write(tokenize(docs, tokenizer_file, end_token, id_column, text_column), "tokens")
     totals = written.groupBy("part").agg(F.sum("tokens").alias("total"))
