@@ -27,7 +27,7 @@ from souk.llm.scratch import Scratch
 from souk.llm.vocabulary import byte_level_table, entry_bytes, joined_runs
 
 # characters that are aligned at a time, and characters whose pairs share one list
-BATCH_CHARS, BLOCK_CHARS = 1 << 21, 1 << 25
+BATCH_CHARS, BLOCK_CHARS = 1 << 20, 1 << 23
 # A token of either side never goes on behind a single blank between other signs, so texts are tokenized in pieces that were cut there.
 _CUT = re.compile(r"(?<! ) (?=\S)")
 PIECES_AT_ONCE = 4096
