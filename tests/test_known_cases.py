@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from souk.plans import baskets, dashboard, persons, places, quarantine
+from souk.plans import baskets, dashboard, explore, persons, places, quarantine
 from souk.plans.lake import Lake
 
 ORDERS = (
@@ -123,3 +123,17 @@ def test_every_raw_row_is_good_or_quarantined(spark, scratch):
     good, bad = quarantine.split_table(raw, {"low": F.col("price") <= 0, "negative": F.col("freight") < 0}, f"{scratch}/good", f"{scratch}/bad")
     assert rows(good) == rows(raw.where("order_id <> 'o1'")) and good.schema == raw.schema
     assert rows(bad) == [("o1", -1.0, -2.0, ["low", "negative"])] * 2
+
+
+def test_sales_of_sellers_and_their_states(spark):
+    lake = lake_of(
+        spark, **{
+            "raw:sellers": ("seller_id string, seller_state string", [("a", "SP"), ("b", "SP"), ("c", "RJ"), ("d", None)]),
+            "raw:order_items": ("order_id string, seller_id string, price double, freight_value double", [
+                ("o1", "a", 10.0, 1.0), ("o1", "a", 5.5, 1.0), ("o1", "b", 1.0, 0.5), ("o2", "b", 2.0, 0.5), ("o3", "d", 15.5, 0.0), ("o4", "unknown", 99.0, 9.0)]),
+        })
+    assert [tuple(r) for r in explore.eda_q3_top_sellers(lake).collect()] == [
+        ("a", "SP", 1, Decimal("15.50"), Decimal("2.00")), ("d", None, 1, Decimal("15.50"), Decimal("0.00")), ("b", "SP", 2, Decimal("3.00"), Decimal("1.00")),
+    ]
+    assert {tuple(r) for r in explore.eda_seller_state_sales(lake).collect()} == {
+        ("SP", 2, 4, 2, Decimal("18.50")), ("RJ", 1, 0, 0, None), (None, 1, 1, 1, Decimal("15.50"))}
