@@ -9,8 +9,8 @@ import duckdb
 import pandas as pd
 
 from souk.plans import (
-    baskets, builds, business, conditions, dashboard, eda, estimates, explore, monthly_load, perf, persons, places, quarantine, staging, staging_checks, star,
-    star_checks, validation, views,
+    backlog, baskets, builds, business, complaints, conditions, dashboard, eda, estimates, explore, monthly_load, payments, perf, persons, places, quarantine,
+    staging, staging_checks, star, star_checks, validation, views,
 )
 from souk.sources import raw
 from souk.streaming import jobs as streams
@@ -20,7 +20,7 @@ RAW_NAMES = (
     "geolocation", "category_translation",
 )
 MODULES = (staging, staging_checks, star, star_checks, conditions, views, business, eda, explore, validation, perf, estimates, builds,
-           streams, raw, baskets, dashboard, monthly_load, persons, places, quarantine)
+           streams, raw, backlog, baskets, complaints, dashboard, monthly_load, payments, persons, places, quarantine)
 
 
 def report_function(name: str):
