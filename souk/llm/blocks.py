@@ -118,9 +118,16 @@ def unpack_positions(data: bytes) -> np.ndarray:
     return np.cumsum(from_planes(data, np.uint32), dtype=np.int64)
 
 
-def bucket_edges(names: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each of `buckets` equal ranges of names starts in the sorted `names`; one more for the end."""
-    return np.searchsorted(names >> _S32, np.array([-(-(b << 32) // buckets) for b in range(buckets + 1)], np.uint64))
+def bucket_runs(names: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, start, end) for each of `buckets` equal ranges of names that the sorted `names` touch.
+
+    The work depends on the number of names alone: both blocks and buckets grow with the corpus.
+    """
+    own = names >> _S32
+    own *= np.uint64(buckets)
+    own >>= _S32
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(own)), bool), own[1:] != own[:-1]]))
+    return zip(own[starts].tolist(), starts.tolist(), np.append(starts, len(own))[1:].tolist(), strict=True)
 
 
 def bucket_count(blocks: DataFrame, names_per_byte: float) -> int:

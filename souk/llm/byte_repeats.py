@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.blocks import (
-    bucket_count, bucket_edges, byte_names, from_planes, mix, pack_blocks, pack_names, pack_positions, to_planes, unpack_names, unpack_positions,
+    bucket_count, bucket_runs, byte_names, from_planes, mix, pack_blocks, pack_names, pack_positions, to_planes, unpack_names, unpack_positions,
 )
 from souk.llm.scratch import Scratch
 
@@ -78,10 +78,9 @@ def _slices(block: int, names: np.ndarray, checks: np.ndarray, positions: np.nda
     repeated = same | np.append(same[1:], False)[: len(same)]
     rows = [(-1 - block, block, None, None, pack_positions(positions[repeated]))] if repeated.any() else []
     names, checks, positions = names[~same], checks[~same] if len(checks) else checks, positions[~same]
-    edges = bucket_edges(names, buckets)
     rows += [
         (b, block, pack_names(names[i:j]), to_planes(checks[i:j]), to_planes(positions[i:j]))
-        for b, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j
+        for b, i, j in bucket_runs(names, buckets)
     ]
     columns = list(zip(*rows, strict=True)) or [()] * 5
     kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.blocks import bucket_count, bucket_edges, combine, from_planes, pack_blocks, pack_names, to_planes, unpack_names
+from souk.llm.blocks import bucket_count, bucket_runs, combine, from_planes, pack_blocks, pack_names, to_planes, unpack_names
 from souk.llm.scratch import Scratch
 
 # names of edges per byte of text, about one word in six bytes
@@ -147,8 +147,7 @@ def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_colum
                 first = at[np.maximum.accumulate(np.where(again, 0, np.arange(len(at))))]
                 out = [(-1 - row["block"], row["block"], None, to_planes(at[again].astype(np.uint32)), to_planes(first[again].astype(np.uint32)))] if again.any() else []
                 name, at = name[~again], at[~again].astype(np.uint32)
-                cuts = bucket_edges(name, buckets)
-                out += [(b, row["block"], pack_names(name[i:j]), to_planes(at[i:j]), None) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if i < j]
+                out += [(b, row["block"], pack_names(name[i:j]), to_planes(at[i:j]), None) for b, i, j in bucket_runs(name, buckets)]
                 yield _record(out, _EDGES_ARROW)
 
     named = blocks.select("block", "ids", "sizes", "text").mapInArrow(edges, _EDGES)

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from souk.llm.blocks import from_planes, pack_names, to_planes, unpack_names
+from souk.llm.blocks import bucket_runs, from_planes, pack_names, to_planes, unpack_names
 from souk.llm.byte_repeats import COVERS, remove_repeated_bytes
 from souk.llm.word_repeats import remove_repeated_words
 
@@ -105,3 +106,11 @@ def test_packed_names_come_back():
     assert (unpack_names(pack_names(names)) == names).all()
     assert (from_planes(to_planes(names.astype(np.uint32)), np.uint32) == names.astype(np.uint32)).all()
     assert len(unpack_names(pack_names(names[:0]))) == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 1000, 900_000])
+def test_each_name_lies_in_the_range_of_its_bucket(buckets):
+    names = np.sort(np.concatenate([np.random.default_rng(7).integers(0, 2**64, 5000, np.uint64), np.array([0, 2**64 - 1], np.uint64)]))
+    found = [(b, int(name)) for b, i, j in bucket_runs(names, buckets) for name in names[i:j]]
+    assert found == [((int(name) >> 32) * buckets >> 32, int(name)) for name in names] and found[-1][0] == buckets - 1
+    assert list(bucket_runs(names[:0], buckets)) == []
