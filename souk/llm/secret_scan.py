@@ -3,7 +3,8 @@
 Three shapes are always reported: a value assigned to a word like "password" (assign), cloud access keys (access) and long runs of
 hexadecimal digits (hex). An assign span ends at the first special character; a value that goes on is reported whole as a literal too.
 Secrets also hide behind other names. So texts that mention a sensitive name anywhere are lexed into assignments of names to
-literals or to other names. Literals are carried along such constants, and each is scored by the most sensitive name it reaches
+literals or to other names, in the syntax of common languages and configuration files: keys and subscripts, declared types, macros,
+comments before the value, raw and triple quotes, authorization schemes. Literals are carried along such constants, and each is scored by the most sensitive name it reaches
 and by how random it looks.
 """
 
@@ -25,16 +26,24 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # how sensitive a name is, by the whole words in it: "token" says nothing about "tokenizer"
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0, "api_key": 1.0,
-    "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.6, "signature": 0.6,
+    "private_key": 1.0, "access_key": 1.0, "credential": 0.9, "credentials": 0.9, "authorization": 0.9, "auth": 0.6, "signature": 0.6,
 }
 # the words of a name are joined by "_", "-" or a capital letter; without "-" and "_", all spellings are the same in lower case
 _PARTS = {part.replace("_", "") for part in SENSITIVE}
 THRESHOLD = 0.6
-# a name, a sign that assigns, then a quoted literal or a bare word
-_ASSIGNMENT = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))""", re.ASCII)
+# What can be assigned to: a name, the key of a subscript or an entry, or a macro. Quantifiers are possessive, so long runs cost one pass.
+_TARGET = re.compile(
+    r"""(?<![\w.-])(?:
+        \#[ \t]*+define[ \t]++(?P<macro>\w++)(?=[ \t])
+      | define\([ \t]*+["'](?P<constant>\w++)["'][ \t]*+,
+      | (?P<name>[A-Za-z_][\w.-]*+)["']?(?:[ \t]++string\b)?[ \t]*+(?:\]|\[\w*+\])?[?!]?[ \t]*+(?::=|=>|=(?!=)|(?P<colon>:))
+    )""", re.ASCII | re.VERBOSE)
+# a declared type between the colon and the value: str, string | null, Optional[str], &'static str
+_TYPE = re.compile(r"""[ \t]*+&?(?:'\w++[ ])?[A-Za-z_][\w.]*+(?:[<\[][\w.,<>\[\] |]*+)?(?:[ ]?\|[ ]?[\w.]++)*+[?!*]?[ \t]*+=(?![=>])""", re.ASCII)
+# what may stand before the characters of a value: a comment, the prefix of a string, its quotes, an authorization scheme
+_OPENING = re.compile(r"""[ \t]*+(?:/\*[^*\n]*+\*/[ \t]*+)?(?:[rbuf]{1,2}(?=["']))?("{3}|'{3}|["'`]?)(?:(?:bearer|basic|token)[ \t]++)?""", re.IGNORECASE)
 # the whole of a value, by the quote before it, and without one
-_VALUES = {'"': re.compile(r"""(?:[^"\\\s]|\\\S)*"""), "'": re.compile(r"""(?:[^'\\\s]|\\\S)*""")}
+_VALUES = {quote: re.compile(rf"""(?:[^{quote}\\\s]|\\\S)*+""") for quote in "\"'`"}
 _BARE = re.compile(r"""[^\s"',;(){}\[\]]+""")
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 
@@ -53,16 +62,32 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / 4)
 
 
+def _assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """(name, start, end, quoted) of each value without blanks that is assigned to a name; a value without quotes is taken whole."""
+    word = range(0)
+    for m in _TARGET.finditer(text):
+        declared = m["colon"] and _TYPE.match(text, m.end())
+        opening = _OPENING.match(text, declared.end() if declared else m.end())
+        quote, start = opening[1], opening.end()
+        if start in word[1:]:
+            continue
+        value = _VALUES[quote[0]].match(text, start) if quote else _BARE.match(text, start)
+        if value and not quote:
+            word = range(start, value.end())
+        # a string that goes on after a blank is prose, and a word before a bracket is a call
+        if value and (text.startswith(quote, value.end()) if quote else not text.startswith("(", value.end())):
+            yield m["macro"] or m["constant"] or m["name"], start, value.end(), bool(quote)
+
+
 def assigned_secrets(text: str) -> list[Span]:
     """Literals of 8 or more characters without blanks that reach a sensitive name, directly or through other constants."""
     literals: dict[str, list[tuple[int, int]]] = {}
     flows: dict[str, set[str]] = {}
-    for m in _ASSIGNMENT.finditer(text):
-        name, group = m[1], next(g for g in (2, 3, 4) if m[g] is not None)
-        if group == 4 and _NAME.fullmatch(m[4]):
-            flows.setdefault(m[4], set()).add(name)
-        if m.end(group) - m.start(group) >= 8 and not re.search(r"\s", m[group]) and (group != 4 or re.search(r"\d", m[4])):
-            literals.setdefault(name, []).append(m.span(group))
+    for name, start, end, quoted in _assignments(text):
+        if not quoted and _NAME.fullmatch(text, start, end):
+            flows.setdefault(text[start:end], set()).add(name)
+        if end - start >= 8 and (quoted or re.search(r"\d", text[start:end])):
+            literals.setdefault(name, []).append((start, end))
     found = []
     for name, spans in literals.items():
         reached, waiting = {name}, [name]
