@@ -10,11 +10,11 @@ to dimension keys; references that find no parent keep a NULL key and the row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.columns import MONEY, COORD, mean
-from souk.operators.keys import with_surrogate_key
+from souk.operators.keys import key_bucket, with_surrogate_key
 from souk.plans.lake import Lake, layer
 from souk.plans.staging import (
     stg_category_translation, stg_customers, stg_geolocation, stg_order_items,
@@ -87,10 +87,15 @@ def category_rows(lake: Lake) -> DataFrame:
 
 @layer
 def dim_category(lake: Lake) -> DataFrame:
-    """Category dimension; translated categories take keys 1..t, the rest t+1..n."""
-    keyed = with_surrogate_key(category_rows(lake), "category_key", ["product_category_name"], group_first=["untranslated"])
-    return keyed.select(
-        "category_key", "product_category_name", "product_category_name_english"
+    """Category dimension; translated categories take keys 1..t, the rest t+1..n.
+
+    A catalogue has few categories, however many products it lists. One window numbers them in the order of all surrogate keys, and the
+    tables behind them are read once instead of a second time for the sizes of buckets.
+    """
+    name = "product_category_name"
+    in_order = Window.orderBy("untranslated", key_bucket([name]), name)
+    return category_rows(lake).select(
+        F.row_number().over(in_order).cast("bigint").alias("category_key"), name, "product_category_name_english"
     )
 
 

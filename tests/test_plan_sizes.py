@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from souk.plans import conditions, star_checks, validation
+from souk.plans import business, conditions, perf, star_checks, validation, views
 
 
 def _plan(df) -> str:
@@ -23,3 +23,10 @@ def test_sample_reads_few_tables_and_numbers_no_rows(spark, data_dir):
     plan = _plan(star_checks.star_sample(spark, f"{data_dir}/sf0.001"))
     assert plan.count("Relation [") < 20
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("report", [
+    views.vw_category_performance, perf.perf_category_view, perf.perf_item_report_by_category, business.biz_e_top_categories, business.biz_f_category_freight,
+])
+def test_category_reports_read_each_table_few_times(spark, data_dir, report):
+    assert _plan(report(spark, f"{data_dir}/sf0.001")).count("Relation [") <= 5
