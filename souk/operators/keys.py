@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 # the rows differently
 KEY_BUCKETS = 65536
 
-_B, _RN, _N, _BASE = "__sk_bucket", "__sk_rn", "__sk_n", "__sk_base"
+BUCKET = "__sk_bucket"
+_RN, _N, _BASE = "__sk_rn", "__sk_n", "__sk_base"
 
 
 def key_bucket(columns: Sequence[str]) -> Column:
@@ -33,21 +34,31 @@ def key_bucket(columns: Sequence[str]) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % F.lit(KEY_BUCKETS)
 
 
+def dealt_by_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with the bucket of each row's business key in :data:`BUCKET`, the rows of a bucket side by side.
+
+    Rows that are then grouped by :data:`BUCKET` and the business key can be numbered where they are, without moving a second time.
+    """
+    return df.withColumn(BUCKET, key_bucket(columns)).repartition(BUCKET)
+
+
 def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], group_first: Sequence[str] = ()) -> DataFrame:
     """``df`` with a leading BIGINT column ``key`` numbering its rows 1..n.
 
     ``group_first`` columns split the numbering into consecutive ranges (all
     rows of the first value get the lowest keys); inside a group, rows are
-    ordered by bucket of ``order_by`` and then by ``order_by`` itself.
+    ordered by bucket of ``order_by`` and then by ``order_by`` itself. Rows that
+    come from :func:`dealt_by_key` keep their place; their bucket is left out of the result.
     """
-    rest = [c for c in df.columns if c not in order_by and c not in group_first]
+    columns = [c for c in df.columns if c != BUCKET]
+    rest = [c for c in columns if c not in order_by and c not in group_first]
     order = [F.col(f"`{c}`").asc_nulls_first() for c in list(order_by) + rest]
-    part = list(group_first) + [_B]
-    placed = df.withColumn(_B, key_bucket(order_by))
+    part = list(group_first) + [BUCKET]
+    placed = df if BUCKET in df.columns else df.withColumn(BUCKET, key_bucket(order_by))
     numbered = placed.withColumn(_RN, F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
     sizes = placed.groupBy(*part).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_BASE))
     return numbered.join(F.broadcast(offsets), part).select(
-        (F.col(_BASE) + F.col(_RN)).cast("bigint").alias(key), *[F.col(f"`{c}`") for c in df.columns]
+        (F.col(_BASE) + F.col(_RN)).cast("bigint").alias(key), *[F.col(f"`{c}`") for c in columns]
     )

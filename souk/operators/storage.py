@@ -18,8 +18,11 @@ from souk.operators.profile import beside
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` with ``df`` and return the table read back.
+
+    Most columns hold ids of random hex digits, which zstd stores in about half the space that Spark's default codec takes.
+    """
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -39,6 +39,9 @@ STAR_KEYS = {
     "fact_payment": ["order_id", "payment_sequential"], "fact_review": ["review_id", "order_id"],
 }
 
+# tables whose rows come from grouping by just that key, so it can't repeat
+GROUPED_BY_KEY = {"dim_customer", "dim_seller", "dim_geolocation", "fact_order", "fact_review"}
+
 
 class DuplicateBusinessKey(RuntimeError):
     """A declared unique business key occurs more than once; nothing was published."""
@@ -95,26 +98,35 @@ def build_staging(lake: Lake, root: str) -> DataFrame:
 
 
 def _check_unique(frames: dict[str, DataFrame]) -> None:
-    """Raise when a declared unique key has a duplicate; one small job over all tables."""
-    checks = []
-    for name, df in frames.items():
-        keys = STAR_KEYS[name]
-        dupes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        checks.append(dupes.agg(F.count(F.lit(1)).alias("dupes")).select(F.lit(name).alias("t"), "dupes"))
-    bad = union_all(checks).where(F.col("dupes") > 0).collect()  # at most one row per table
+    """Raise when a declared unique key has a duplicate.
+
+    Equal keys have equal hashes, which are much shorter, so keys themselves are only compared in tables where a hash repeats.
+    """
+    def repeated(name: str, *by) -> DataFrame:
+        dupes = frames[name].groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        return dupes.agg(F.count(F.lit(1)).alias("dupes")).select(F.lit(name).alias("t"), "dupes")
+
+    def found(checks: list[DataFrame]) -> list:
+        return union_all(checks).where(F.col("dupes") > 0).collect() if checks else []  # at most one row per table
+
+    suspects = found([repeated(name, F.xxhash64(*STAR_KEYS[name])) for name in frames])
+    bad = found([repeated(r["t"], *STAR_KEYS[r["t"]]) for r in suspects])
     if bad:
         raise DuplicateBusinessKey(", ".join(f"{r['t']}: {r['dupes']} duplicated keys" for r in bad))
 
 
 def build_star(lake: Lake, root: str) -> DataFrame:
-    """Check and write the six dimensions and four facts; report each table's rows."""
-    frames = {name: getattr(star, name)(lake) for name in STAR_TABLES}
-    _check_unique(frames)
+    """Check and write the six dimensions and four facts; report each table's rows.
+
+    Numbering changes no business key, so keys are checked on the rows before it. Each table is planned when those before it are
+    written, so facts look their keys up in the written dimensions.
+    """
+    _check_unique({name: star.UNKEYED[name](lake) for name in STAR_TABLES if name not in GROUPED_BY_KEY})
     _reopen(lake, root, "star")
     written = []
     for name in STAR_TABLES:
-        out = write_table(frames[name], _path(root, "star", name))
-        lake.pin(name, out)
+        out = write_table(getattr(star, name)(lake), _path(root, "star", name))
+        star.serve_written(lake, name, out)
         written.append((name, out))
     return row_counts(written)
 
@@ -170,7 +182,7 @@ def rebuild(lake: Lake, root: str) -> DataFrame:
             for name, sub in tables:
                 df = spark.read.parquet(_path(root, sub, name))
                 if sub != "raw":
-                    lake.pin(name, df)
+                    star.serve_written(lake, name, df)
                 frames.append((name, df))
             report = row_counts(frames)
             value = "row_count"
@@ -212,7 +224,7 @@ def warehouse_lake(spark, base: str, root: str | None = None) -> Lake:
         if read_marker(spark, _path(root, "_done", layer_name)) != fingerprint:
             break
         for name in names:
-            lake.pin(name, spark.read.parquet(_path(root, layer_name, name)))
+            star.serve_written(lake, name, spark.read.parquet(_path(root, layer_name, name)))
     return lake
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from souk.plans import business, conditions, perf, star_checks, validation, views
+from souk.plans import business, conditions, perf, star, star_checks, validation, views
 
 
 def _plan(df) -> str:
@@ -30,3 +30,8 @@ def test_sample_reads_few_tables_and_numbers_no_rows(spark, data_dir):
 ])
 def test_category_reports_read_each_table_few_times(spark, data_dir, report):
     assert _plan(report(spark, f"{data_dir}/sf0.001")).count("Relation [") <= 5
+
+
+def test_collapsed_rows_are_numbered_where_they_are(spark, data_dir):
+    plan = star.fact_review(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2  # the rows once, and their keys once for the sizes of buckets
