@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.columns import MONEY, money_sum
+from souk.functions.columns import MONEY, count_if, money_sum
 from souk.operators.profile import beside, key_profile, labelled_counts, orphan_count, row_counts, union_all, unpivot_row
 from souk.operators.ranking import top_k
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
     customer_rows, dim_category, dim_customer, dim_date, dim_product, dim_seller, fact_order, fact_order_item, item_rows, order_rows,
-    payment_rows, product_rows, review_rows, seller_rows, star_content,
+    orders_with_customer, payment_rows, product_rows, review_rows, seller_rows, star_content,
 )
 from souk.plans import conditions as cond
 from souk.plans import staging, star
@@ -101,30 +101,27 @@ def val_totals(lake: Lake) -> DataFrame:
 
 @layer
 def val_summary(lake: Lake) -> DataFrame:
-    """One verdict row: orphans, duplicate order ids, domain issues, critical nulls, PASS or REVIEW_REQUIRED."""
-    orders = order_rows(lake)
-    order_ids = orders.select("order_id").distinct()
-
-    def orphans(child):
-        return child.select("order_id").join(order_ids, "order_id", "left_anti").agg(F.count(F.lit(1)).alias("n"))
-
-    orphan_total = orphans(item_rows(lake)).unionByName(orphans(payment_rows(lake))).unionByName(
-        orphans(review_rows(lake))
-    ).agg(F.sum("n").alias("orphan_rows"))
-    dupes = orders.groupBy("order_id").count().where(F.col("count") > 1).agg(
-        F.count(F.lit(1)).alias("duplicate_order_ids")
+    """One verdict row: orphans, duplicate order ids, domain issues, critical nulls, PASS or REVIEW_REQUIRED.
+
+    Written facts are read as they are; their orders already say whether the customer is known.
+    """
+    orders, items = star_content(lake, "fact_order"), star_content(lake, "fact_order_item")
+    payments, reviews = star_content(lake, "fact_payment"), star_content(lake, "fact_review")
+    # orders and the rows that name them meet once per order id
+    named = union_all(df.select("order_id", F.lit(n).alias("is_order")) for df, n in ((orders, 1), (items, 0), (payments, 0), (reviews, 0)))
+    references = named.groupBy("order_id").agg(F.sum("is_order").alias("orders"), F.count(F.lit(1)).alias("rows")).agg(
+        F.coalesce(F.sum(F.when(F.col("orders") == 0, F.col("rows"))), F.lit(0)).alias("orphan_rows"),
+        count_if(F.col("orders") > 1).alias("duplicate_order_ids"),
     )
     domain = (
-        review_rows(lake).agg(F.count(F.when(~F.col("review_score").between(1, 5), 1)).alias("n"))
-        .unionByName(item_rows(lake).agg(F.count(F.when((F.col("price") < 0) | (F.col("freight_value") < 0), 1)).alias("n")))
-        .unionByName(payment_rows(lake).agg(F.count(F.when(F.col("payment_value") <= 0, 1)).alias("n")))
+        reviews.agg(F.count(F.when(~F.col("review_score").between(1, 5), 1)).alias("n"))
+        .unionByName(items.agg(F.count(F.when((F.col("price") < 0) | (F.col("freight_value") < 0), 1)).alias("n")))
+        .unionByName(payments.agg(F.count(F.when(F.col("payment_value") <= 0, 1)).alias("n")))
         .agg(F.sum("n").alias("domain_issues"))
     )
-    known = customer_rows(lake).select("customer_id", F.lit(1).alias("k"))
-    nulls = orders.select("order_id", "customer_id").join(known, "customer_id", "left").agg(
-        F.count(F.when(F.col("order_id").isNull() | F.col("k").isNull(), 1)).alias("critical_nulls")
-    )
-    one = beside(orphan_total, dupes, domain, nulls)
+    with_customer, known = (orders, "customer_key") if "customer_key" in orders.columns else (orders_with_customer(lake), "customer_known")
+    nulls = with_customer.agg(F.count(F.when(F.col("order_id").isNull() | F.col(known).isNull(), 1)).alias("critical_nulls"))
+    one = beside(references, domain, nulls)
     ok = (
         (F.col("orphan_rows") == 0) & (F.col("duplicate_order_ids") == 0)
         & (F.col("domain_issues") == 0) & (F.col("critical_nulls") == 0)

@@ -15,15 +15,15 @@ from souk.functions.columns import MONEY, avg_2, avg_6, count_if, money_sum
 from souk.operators.profile import beside
 from souk.operators.ranking import top_k
 from souk.plans.conditions import (
-    _customer_conditions, _seller_conditions, customer_activity, item_condition_columns,
-    order_condition_columns, order_condition_rows, payment_condition_columns,
-    payment_condition_rows, product_condition_columns, review_condition_columns, review_condition_rows, seller_activity,
+    customer_report, item_condition_columns,
+    order_condition_columns, payment_condition_columns,
+    payment_condition_rows, product_condition_columns, review_condition_columns, review_condition_rows, seller_report,
 )
 from souk.plans.lake import Lake, layer
 from souk.plans.star import (
     dim_category, dim_customer, dim_date, dim_product, dim_seller, fact_order,
     fact_order_item, fact_payment, fact_review, item_rows, orders_with_customer, payment_rows,
-    product_categories, review_rows,
+    product_categories, review_rows, star_content,
 )
 
 VIEW_NAMES = (
@@ -146,7 +146,8 @@ def vw_executive_kpis(lake: Lake) -> DataFrame:
 @layer
 def vw_delivery_performance(lake: Lake) -> DataFrame:
     """Per purchase month of delivered orders: late and on-time counts, average days."""
-    c = order_condition_rows(lake).where((F.col("is_delivered") == 1) & F.col("order_purchase_timestamp").isNotNull())
+    orders = star_content(lake, "fact_order").select("*", *order_condition_columns())
+    c = orders.where((F.col("is_delivered") == 1) & F.col("order_purchase_timestamp").isNotNull())
     ts = F.col("order_purchase_timestamp")
     return c.groupBy(F.year(ts).alias("calendar_year"), F.month(ts).alias("calendar_month")).agg(
         F.count(F.lit(1)).alias("delivered_order_count"),
@@ -183,9 +184,7 @@ def vw_review_performance(lake: Lake) -> DataFrame:
 @layer
 def vw_seller_performance(lake: Lake) -> DataFrame:
     """Per seller: location, volume, value, average price and activity band."""
-    dim = dim_seller(lake)
-    c = _seller_conditions(dim, seller_activity(lake))
-    return c.select(
+    return seller_report(lake).select(
         "seller_key", "seller_id", "seller_city", "seller_state", "seller_zip_code_prefix", "item_count",
         "order_count", "total_item_value", "total_freight_value", "average_item_price", "seller_activity_band",
     )
@@ -194,8 +193,7 @@ def vw_seller_performance(lake: Lake) -> DataFrame:
 @layer
 def vw_customer_performance(lake: Lake) -> DataFrame:
     """Per customer record: identity, location, order counts, values and activity band."""
-    c = _customer_conditions(dim_customer(lake), customer_activity(lake))
-    return c.select(
+    return customer_report(lake).select(
         "customer_key", "customer_id", "customer_unique_id", "customer_city", "customer_state",
         "customer_zip_code_prefix", "order_count", "delivered_order_count", "cancelled_order_count",
         "total_item_value", "total_freight_value", "customer_activity_band",

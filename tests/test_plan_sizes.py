@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from souk.plans import business, conditions, perf, star, star_checks, validation, views
+from souk.plans import builds, business, conditions, perf, star, star_checks, validation, views
+from souk.plans.lake import Lake
 
 
 def _plan(df) -> str:
@@ -35,3 +36,14 @@ def test_category_reports_read_each_table_few_times(spark, data_dir, report):
 def test_collapsed_rows_are_numbered_where_they_are(spark, data_dir):
     plan = star.fact_review(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2  # the rows once, and their keys once for the sizes of buckets
+
+
+def test_validation_and_views_read_the_written_star(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    lake = Lake(spark, base)
+    builds.build_star(lake, scratch)
+    builds.build_conditions(lake, scratch)
+    for report in (validation.val_summary, views.vw_customer_performance, views.vw_delivery_performance):
+        files = report(lake).inputFiles()
+        assert files and all(scratch in f for f in files)
+        assert sorted(map(str, report(lake).collect())) == sorted(map(str, report(spark, base).collect()))
