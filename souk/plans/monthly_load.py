@@ -11,6 +11,7 @@ serves the stored months to every report and gives the same keys as a full build
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,8 @@ FACTS = (
 )
 # the month of rows whose order is missing or has no purchase time
 NO_MONTH = 0
+# a month is loaded by about as many tasks as its rows fill such groups
+ROW_GROUP_BYTES = 4 << 20
 
 
 def _month(stamp: str) -> Column:
@@ -53,8 +56,9 @@ def split_by_month(lake: Lake, root: str) -> dict[int, str]:
         else:
             rows = staged(lake).where("order_id IS NOT NULL").join(months, "order_id", "left").fillna(NO_MONTH, ["load_month"])
         path = f"{root}/incoming/{staged.__name__}"
-        # a month fills a few files of equal size, and a large one more of them
-        rows.hint("rebalance", F.col("load_month")).write.mode("overwrite").partitionBy("load_month").parquet(path)
+        # a month fills a few files of equal size, and a large one more of them; small row groups let many tasks read a file
+        evenly = rows.hint("rebalance", F.col("load_month")).write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES)
+        evenly.partitionBy("load_month").parquet(path)
         written = lake.spark.read.schema(rows.schema).parquet(path)
         row_hash = F.xxhash64(F.lit(staged.__name__), *sorted(rows.columns)).cast("decimal(38,0)")
         digests.append(written.groupBy("load_month").agg(F.sum(row_hash).alias("hashes"), F.count("*").alias("rows")))
@@ -71,15 +75,20 @@ def finished_months(spark: SparkSession, root: str) -> dict[int, str]:
 
 
 def load_month(lake: Lake, root: str, month: int, digest: str) -> None:
-    """Replace one month (year * 100 + month, or NO_MONTH) in each of the four facts with its rows in the split input."""
+    """Replace one month (year * 100 + month, or NO_MONTH) in each of the four facts with its rows in the split input.
+
+    The facts don't need each other, so all four are written at the same time.
+    """
     mark = f"{root}/finished/load_month={month}"
     write_marker(lake.spark, mark, "")
     own = Lake(lake.spark, lake.base)
     for _, staged, _, _ in FACTS:
         incoming = lake.spark.read.schema(staged(lake).withColumn("load_month", F.lit(0)).schema).parquet(f"{root}/incoming/{staged.__name__}")
         own.pin(staged.__name__, incoming.where(F.col("load_month") == month).drop("load_month"))
-    for fact, _, rows, _ in FACTS:
-        rows(own).write.mode("overwrite").parquet(f"{root}/{fact}/load_month={month}")
+    loads = [(rows(own), f"{root}/{fact}/load_month={month}") for fact, _, rows, _ in FACTS]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for done in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in loads]:
+            done.result()
     write_marker(lake.spark, mark, digest)
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from souk.plans import monthly_load, star
 from souk.plans.lake import Lake
@@ -75,3 +77,17 @@ def test_a_stopped_load_goes_on_and_new_rows_reach_their_month_only(spark, sourc
     lake = Lake(spark, source)
     assert monthly_load.load_changed_months(lake, root) == [202103]
     assert facts(monthly_load.loaded_lake(lake, root)) == facts(Lake(spark, source))
+
+
+def test_the_facts_of_a_month_are_written_at_the_same_time(spark, source, scratch, monkeypatch):
+    lake, root = Lake(spark, source), f"{scratch}/monthly"
+    digests, together, write = monthly_load.split_by_month(lake, root), Barrier(len(monthly_load.FACTS), timeout=60), DataFrameWriter.parquet
+
+    def wait_for_the_others(writer, path, *args, **kwargs):
+        if "/fact_" in path:
+            together.wait()
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", wait_for_the_others)
+    monthly_load.load_month(lake, root, 202101, digests[202101])
+    assert spark.read.parquet(f"{root}/fact_order/load_month=202101").count() == 3
