@@ -6,6 +6,7 @@ Each stage reads what the one before kept. All but the last return the columns o
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from souk.llm.queries import tokenizer_file
 from souk.llm.scratch import Scratch
 from souk.llm.secret_scan import redact
 from souk.llm.simhash import near_duplicates
+from souk.session import bound_arrow_batches
 
 # words that a document must share with a benchmark item in one run to be dropped
 PASSAGE_WORDS = 10
@@ -24,11 +26,23 @@ PASSAGE_WORDS = 10
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with few whole texts in memory at a time, also when its result is computed later."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        bound_arrow_batches(spark)
+        return stage(spark, docs, folder)
+
+    return bounded
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document whole in `doc`, with a `key` from its id and text, since ids alone can be NULL or repeated."""
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tell the language of documents that come without one; drop those in which none can be told: NULL texts and texts without a letter.
 
@@ -37,6 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return keep_identified(docs, learn_prototypes(docs), language_column="lang")
 
 
+@in_small_batches
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep one document, the one with the smallest key. Of repeated rows one stays. An empty table stays empty."""
     rows = keyed(docs)
@@ -47,6 +62,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return single.union(repeated).select("doc.*")
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share a passage of 10 words with a benchmark item. Shorter items drop nothing: "yes" stands in many clean texts.
 
@@ -57,11 +73,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return rows.join(found.where("n_hit > 0").select(F.col("id").alias("key")), "key", "left_anti").select("doc.*")
 
 
+@in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by a mark; every document stays, repeated rows and NULL texts too."""
     return redact(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents' tokens into sequences of 2048, one row per piece with its token ids. An empty table gives no sequence."""
     return pack(docs, tokenizer_file(), end_token=1, length=2048).withColumnRenamed("id", "doc_id")

@@ -8,7 +8,7 @@ A name thus reaches its bucket at most once per block, however often its text oc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,14 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _S29, _S32 = np.uint64(29), np.uint64(32)
 
 
-def pack_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def pack_blocks(
+    docs: DataFrame, id_column: str, text_column: str, block_bytes: int = BLOCK_BYTES,
+    then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None, schema: str = BLOCK_SCHEMA,
+) -> DataFrame:
     """Rows of `BLOCK_SCHEMA` from documents, in the order of each partition's rows; NULL texts count as empty.
 
-    Block numbers depend on how Spark cuts the input, so write the result before using it twice.
+    Block numbers depend on how Spark cuts the input, so write the result before using it twice. `then` turns the blocks into rows of
+    `schema` in the same Python process; a `mapInArrow` of its own would need a second process for each task.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +51,7 @@ def pack_blocks(docs: DataFrame, id_column: str, text_column: str, block_bytes:
                     number, start, size = number + 1, i + 1, 0
 
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit("").cast("binary"))
-    return docs.select(F.col(id_column).cast("bigint"), text).mapInArrow(pack, BLOCK_SCHEMA)
+    return docs.select(F.col(id_column).cast("bigint"), text).mapInArrow(pack if then is None else lambda batches: then(pack(batches)), schema)
 
 
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -120,7 +120,7 @@ def find_contamination(
                     pa.ListArray.from_arrays([0, len(places)], pa.array(places.astype(np.int32))), pa.array([row["text"]]),
                 ], names=["block", "ids", "sizes", "ends", "names", "places", "text"])
 
-    blocks = scratch.write(pack_blocks(docs, id_column, text_column).mapInArrow(mark, _MARKED), "blocks", rows_per_group=4)
+    blocks = scratch.write(pack_blocks(docs, id_column, text_column, then=mark, schema=_MARKED), "blocks", rows_per_group=4)
     fingerprints = blocks.select("block", F.explode(F.arrays_zip("names", "places")).alias("f")).select("block", "f.names", "f.places")
     wanted = known.where("name IS NOT NULL").select(F.col("name").alias("names")).distinct()
     hits = fingerprints.join(wanted, "names").groupBy("block").agg(F.collect_list("places").alias("hits"))

@@ -3,8 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline as pipeline
+from souk.llm.scratch import Scratch
+from souk.session import ARROW_BATCH
 
 
 def test_each_stage_drops_only_what_it_should(spark, data_dir):
@@ -54,3 +57,32 @@ def test_stages_of_an_empty_table_give_empty_tables(spark, data_dir):
 def test_whole_run_returns_full_sequences(spark, data_dir):
     rows = pipeline.run(spark, f"{data_dir}/sf0.001").select("sequence_id", "length").toPandas().groupby("sequence_id")["length"].sum()
     assert (np.array(rows.sort_index())[:-1] == 2048).all()
+
+
+def test_stages_hand_few_megabytes_to_python_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    docs = spark.range(0, 8000, 1, 1).selectExpr("id AS doc_id", "repeat('some text ', 200) AS text", "0L AS n_chars")
+    spark.conf.unset(ARROW_BATCH)
+    pipeline.redact_secrets(spark, docs, "")
+    found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert max(found) < 5 << 20 and sum(found) > 8000 * 2000
+    spark.conf.set(ARROW_BATCH, "1m")
+    pipeline.redact_secrets(spark, docs, "")
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 2 << 20
+    spark.conf.unset(ARROW_BATCH)
+
+
+def test_each_table_of_the_passage_search_takes_one_python_process_a_task(spark, data_dir, monkeypatch):
+    plans, write = {}, Scratch.write
+
+    def noted(self, df, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, df, name, *args, **kwargs)
+
+    monkeypatch.setattr(Scratch, "write", noted)
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    assert pipeline.drop_contaminated(spark, docs, f"{data_dir}/sf0.001").count() == 1
+    assert {name: plan.count("MapInArrow") for name, plan in plans.items()} == {"items": 1, "blocks": 1}
